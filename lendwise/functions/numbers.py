@@ -50,3 +50,12 @@ def share(flag: Column) -> Column:
 
 def count_true(flag: Column) -> Column:
     return F.count_if(F.coalesce(flag, F.lit(False)))
+
+
+def mean(name: str) -> Column:
+    """Mean of a column as a double, NULLs skipped.
+
+    Decimal inputs are averaged as doubles: Spark's decimal average rounds to
+    a fixed scale, which would lose digits of the mean.
+    """
+    return F.avg(F.col(name).cast("double"))

@@ -22,7 +22,8 @@ def whole_months(c: Column, max_months: int = 120) -> Column:
     """Read text as a whole number of months (ASCII digits only, at most ``max_months``)."""
     text = strip_space(c)
     digits = F.regexp_like(text, F.lit(r"^[0-9]+$"))
-    # Bounded length first, so the cast cannot overflow.
-    short = F.length(text) <= 9
-    value = F.when(digits & short, text.cast("long"))
+    # Leading zeros dropped and length bounded first, so the cast cannot overflow.
+    significant = F.regexp_replace(text, r"^0+(?=[0-9])", "")
+    short = F.length(significant) <= 9
+    value = F.when(digits & short, significant.cast("long"))
     return F.when(value <= max_months, value.cast("int"))
