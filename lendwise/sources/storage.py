@@ -80,3 +80,42 @@ def write_text_document(spark: SparkSession, frame: DataFrame, root: str, name:
     path = f"{table_path(root, name)}/{version}"
     frame.coalesce(1).write.mode("errorifexists").option("encoding", "UTF-8").text(path)
     return path
+
+
+def batch_version_name(batch_id: int) -> str:
+    """Version folder name of a stream batch; a retried batch gets a new folder of the same rank."""
+    return f"b{batch_id:020d}-{uuid.uuid4().hex[:8]}"
+
+
+def latest_batch_version(spark: SparkSession, root: str, name: str, before: int | None = None) -> str | None:
+    """Newest complete batch version, optionally only those of batches below ``before``."""
+    base = table_path(root, name)
+    versions = [v for v in list_children(spark, base) if v.startswith("b")]
+    for version in reversed(versions):
+        batch = int(version[1:21])
+        if before is not None and batch >= before:
+            continue
+        if exists(spark, f"{base}/{version}/{_SUCCESS}"):
+            return f"{base}/{version}"
+    return None
+
+
+def write_batch_version(frame: DataFrame, root: str, name: str, batch_id: int) -> str:
+    path = f"{table_path(root, name)}/{batch_version_name(batch_id)}"
+    frame.write.mode("errorifexists").parquet(path)
+    return path
+
+
+def stream_reader_for(spark: SparkSession, path: str, schema: T.StructType, files_per_batch: int | None = None):
+    """A file-stream reader of ``path``: a folder of Parquet files, or one Parquet file.
+
+    A single file is read through its folder with a file-name filter, since a
+    file stream watches folders.
+    """
+    reader = spark.readStream.schema(schema)
+    if files_per_batch:
+        reader = reader.option("maxFilesPerTrigger", files_per_batch)
+    fs, jpath = _fs(spark, path)
+    if fs.exists(jpath) and fs.getFileStatus(jpath).isFile():
+        return reader.option("pathGlobFilter", str(jpath.getName())).parquet(str(jpath.getParent()))
+    return reader.parquet(path)
