@@ -8,6 +8,8 @@ lazily built one of :func:`lendwise.plans.warehouse.ephemeral_warehouse`.
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -242,3 +244,76 @@ SELECT COALESCE((lo - INTERVAL 365 DAY)::DATE, DATE '2007-01-01') AS start_date,
        COALESCE((hi + INTERVAL 365 DAY)::DATE, DATE '2030-12-31') AS end_date
 FROM v
 """
+
+
+# -- warehouse integrity ------------------------------------------------------------------
+
+# Fact columns that reference a dimension: (fact, column, dimension table, key column, code dimension or None).
+FACT_REFERENCES = [
+    ("fact_originations", "application_date_id", "dim_date", "date_id", None),
+    ("fact_originations", "decision_date_id", "dim_date", "date_id", None),
+    *[("fact_originations", f"{d}_key", "dim_code", "member_key", d) for d in (
+        "purpose", "application_type", "verification_status", "policy_code", "disbursement_method",
+        "grade", "term", "home_ownership")],
+    ("fact_originations", "sub_grade_key", "dim_sub_grade", "sub_grade_key", None),
+    ("fact_originations", "employment_length_key", "dim_employment_length", "employment_length_key", None),
+    ("fact_originations", "location_key", "dim_location", "location_key", None),
+    ("fact_performance_snapshot", "loan_status_key", "dim_code", "member_key", "loan_status"),
+    *[("fact_performance_snapshot", c, "dim_date", "date_id", None) for c in (
+        "last_payment_date_id", "next_payment_date_id", "settlement_date_id", "hardship_start_date_id",
+        "hardship_end_date_id", "payment_plan_start_date_id")],
+    *[("fact_performance_snapshot", f"{d}_key", "dim_code", "member_key", d) for d in (
+        "settlement_status", "hardship_type", "hardship_status", "hardship_loan_status")],
+    ("dim_sub_grade", "grade_key", "dim_code", "member_key", "grade"),
+]
+
+# Keys that must be unique in the warehouse tables.
+WAREHOUSE_KEYS = [
+    ("dim_date", ("date_id",)), ("dim_code", ("dimension", "member_key")), ("dim_code", ("dimension", "code")),
+    ("dim_employment_length", ("employment_length_key",)), ("dim_employment_length", ("original_text",)),
+    ("dim_sub_grade", ("sub_grade_key",)), ("dim_sub_grade", ("sub_grade_code",)),
+    ("dim_location", ("location_key",)), ("dim_location", ("state_code", "zip3")),
+    ("fact_originations", ("loan_id",)), ("fact_performance_snapshot", ("loan_id",)),
+]
+
+
+def audit_warehouse_references(wh: W.Warehouse) -> DataFrame:
+    """Orphan rows and values of every fact-to-dimension reference; NULL keys are allowed."""
+    frames = []
+    for table, column, parent, key, dimension in FACT_REFERENCES:
+        child = wh.read(table).select(F.col(column).alias("__v")).filter(F.col("__v").isNotNull())
+        keys = wh.read(parent)
+        if dimension is not None:
+            keys = keys.filter(F.col("dimension") == dimension)
+        orphans = child.join(F.broadcast(keys.select(F.col(key).alias("__v"))), "__v", "left_anti")
+        label = parent if dimension is None else f"dim_{dimension}"
+        frames.append(orphans.agg(F.count(F.lit(1)).alias("orphan_rows"),
+                                  F.count_distinct("__v").alias("orphan_values")).select(
+            F.lit(f"{table}.{column}").alias("child"), F.lit(label).alias("parent"), "orphan_rows",
+            "orphan_values"))
+    return reduce(lambda a, b: a.unionByName(b), frames)
+
+
+def audit_warehouse_keys(wh: W.Warehouse) -> DataFrame:
+    """Key values held by more than one row of a warehouse table (NULL equals NULL)."""
+    frames = []
+    for table, key in WAREHOUSE_KEYS:
+        value = F.concat_ws(",", *[F.coalesce(F.col(c).cast("string"), F.lit("NULL")) for c in key])
+        dup = wh.read(table).groupBy(*key).agg(F.count(F.lit(1)).alias("copies")).filter(F.col("copies") > 1)
+        frames.append(dup.select(F.lit(table).alias("table_name"), F.lit(",".join(key)).alias("key_name"),
+                                 value.alias("key_value"), "copies"))
+    return reduce(lambda a, b: a.unionByName(b), frames)
+
+
+def warehouse_reference_audit(spark: SparkSession, folder: str, root: str | None = None) -> DataFrame:
+    """Load the warehouse from the source, then count orphans on every fact-to-dimension edge."""
+    wh = _stored(spark, root, "warehouse")
+    W.full_load(wh, SourceTables(spark, folder))
+    return audit_warehouse_references(wh)
+
+
+def warehouse_key_audit(spark: SparkSession, folder: str, root: str | None = None) -> DataFrame:
+    """Load the warehouse from the source, then list key values held by more than one row."""
+    wh = _stored(spark, root, "warehouse")
+    W.full_load(wh, SourceTables(spark, folder))
+    return audit_warehouse_keys(wh)
