@@ -5,7 +5,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from lendwise.sources.tables import SourceTables
+from lendwise.schemas import CATALOGS
+from lendwise.sources.tables import SourceTables, code_list_key
 
 
 def decode(frame: DataFrame, tables: SourceTables, catalog: str, id_col: str,
@@ -15,9 +16,14 @@ def decode(frame: DataFrame, tables: SourceTables, catalog: str, id_col: str,
     A NULL or unmatched id gives NULL. The code list is small and fixed, so the
     join is a broadcast hash join that runs inside the probe side's stage.
     """
-    tag = f"__{out_col}_code_id"
-    codes = tables.codes(catalog).select(F.col("code_id").alias(tag), F.col("code").alias(out_col))
-    joined = frame.join(codes, frame[id_col] == codes[tag], "left").drop(tag)
+    tag = f"__{out_col}_list_key"
+    if catalog in CATALOGS:
+        codes = tables.code_lookup().select(F.col("list_key").alias(tag), F.col("code").alias(out_col))
+        condition = code_list_key(catalog, F.col(id_col)) == F.col(tag)
+    else:
+        codes = tables.codes(catalog).select(F.col("code_id").alias(tag), F.col("code").alias(out_col))
+        condition = F.col(id_col) == F.col(tag)
+    joined = frame.join(codes, condition, "left").drop(tag)
     return joined if keep_id else joined.drop(id_col)
 
 

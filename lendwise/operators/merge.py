@@ -21,7 +21,8 @@ def unseen_members(incoming: DataFrame, existing: DataFrame, natural_key: list[s
 
 
 def assign_keys(new_members: DataFrame, existing: DataFrame, key_col: str,
-                natural_key: list[str], partition_by: list[str] | None = None) -> DataFrame:
+                natural_key: list[str], partition_by: list[str] | None = None,
+                existing_is_empty: bool = False) -> DataFrame:
     """Give new members surrogate keys above the current maximum.
 
     Keys are numbered in natural-key order (NULLs first), so a rerun on the
@@ -32,7 +33,9 @@ def assign_keys(new_members: DataFrame, existing: DataFrame, key_col: str,
     partition_by = partition_by or []
     order = [F.col(c).asc_nulls_first() for c in natural_key]
     window = Window.partitionBy(*partition_by).orderBy(*order)
-    if partition_by:
+    if existing_is_empty:
+        numbered = new_members.withColumn("__max_key", F.lit(0))
+    elif partition_by:
         maxima = existing.groupBy(*partition_by).agg(F.max(key_col).alias("__max_key"))
         numbered = new_members.join(F.broadcast(maxima), partition_by, "left")
     else:
@@ -49,7 +52,7 @@ def assign_keys(new_members: DataFrame, existing: DataFrame, key_col: str,
 
 def insert_if_absent(existing: DataFrame, incoming: DataFrame, key_col: str,
                      natural_key: list[str], attributes: list[str] | None = None,
-                     partition_by: list[str] | None = None) -> DataFrame:
+                     partition_by: list[str] | None = None, existing_is_empty: bool = False) -> DataFrame:
     """New rows for a dimension: unseen natural keys with fresh surrogate keys.
 
     ``attributes`` are carried from the first incoming row of each new member
@@ -57,13 +60,14 @@ def insert_if_absent(existing: DataFrame, incoming: DataFrame, key_col: str,
     """
     attributes = attributes or []
     full_key = (partition_by or []) + natural_key
-    new = unseen_members(incoming, existing, full_key)
+    new = (incoming.select(*full_key).distinct() if existing_is_empty
+           else unseen_members(incoming, existing, full_key))
     if attributes:
         attrs = incoming.select(*full_key, *attributes)
         attrs = attrs.groupBy(*full_key).agg(*[F.first(a).alias(a) for a in attributes])
         new = new.join(attrs, null_safe_match(new, attrs, full_key), "left").select(
             *[new[c] for c in full_key], *[attrs[a] for a in attributes])
-    return assign_keys(new, existing, key_col, natural_key, partition_by)
+    return assign_keys(new, existing, key_col, natural_key, partition_by, existing_is_empty)
 
 
 def upsert(stored: DataFrame, incoming: DataFrame, keys: list[str]) -> DataFrame:

@@ -17,7 +17,7 @@ from lendwise.functions.labels import HOME_LABELS, NO_HOME_LABEL, STATE_LABELS,
 from lendwise.functions.numbers import relative_change
 from lendwise.plans import risk_reports as R
 from lendwise.plans.wide_frame import build_wide_frame
-from lendwise.session import run_dir
+from lendwise.session import materialize, run_dir
 from lendwise.sources import storage
 from lendwise.sources.tables import SourceTables
 
@@ -136,9 +136,14 @@ def all_reports(wide: DataFrame) -> dict[str, DataFrame]:
             "q4": R.risk_by_dti(wide), "q5": R.risk_by_state(wide)}
 
 
+def shared_wide_frame(spark: SparkSession, folder: str) -> DataFrame:
+    """The wide frame written once, for jobs that run several reports over it."""
+    return materialize(spark, build_wide_frame(SourceTables(spark, folder)), "wide_loan_frame")
+
+
 def report_headlines(spark: SparkSession, folder: str) -> DataFrame:
     """One headline sentence per risk report, from the rounded report rows."""
-    return build_headlines(all_reports(build_wide_frame(SourceTables(spark, folder))))
+    return build_headlines(all_reports(shared_wide_frame(spark, folder)))
 
 
 # -- the metrics document -------------------------------------------------------
@@ -188,7 +193,7 @@ def document_json(document: DataFrame) -> DataFrame:
 
 def metrics_document(spark: SparkSession, folder: str) -> DataFrame:
     """The dashboard's metrics document as one row of nested report arrays and metadata."""
-    return build_document(build_wide_frame(SourceTables(spark, folder)), folder)
+    return build_document(shared_wide_frame(spark, folder), folder)
 
 
 def refresh_reports(spark: SparkSession, t: SourceTables, output_root: str, source_path: str) -> DataFrame:

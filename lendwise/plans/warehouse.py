@@ -26,9 +26,9 @@ from lendwise.functions.dates import date_key, is_valid_date, is_valid_or_null
 from lendwise.operators.broadcast import broadcast_if_small
 from lendwise.operators.grain import one_row_per_key
 from lendwise.operators.merge import insert_if_absent, upsert
-from lendwise.schemas import CODE_DIMENSIONS
+from lendwise.schemas import CATALOGS, CODE_DIMENSIONS
 from lendwise.sources import storage
-from lendwise.sources.tables import SourceTables
+from lendwise.sources.tables import SourceTables, code_list_key
 
 # Calendar used when the source holds no valid date at all.
 DEFAULT_CALENDAR = ("2007-01-01", "2030-12-31")
@@ -103,6 +103,28 @@ class Warehouse:
         else:
             storage.write_table(frame, self.root, name)
 
+    def is_new(self, name: str) -> bool:
+        """True for a table of an in-memory warehouse that holds nothing yet."""
+        return self.root is None and name not in self._memory
+
+    def append(self, name: str, existing: DataFrame, new: DataFrame) -> None:
+        """Store ``existing`` plus ``new`` as the next version, if ``new`` has rows.
+
+        The new rows are cached between the emptiness check and the write, so
+        their plan runs once; a table of an empty in-memory warehouse skips
+        the check.
+        """
+        new = new.select(*existing.columns)
+        if self.is_new(name):
+            self.write(name, new)
+            return
+        new = new.cache()
+        try:
+            if not new.isEmpty():
+                self.write(name, existing.unionByName(new))
+        finally:
+            new.unpersist()
+
     def code_dimension(self, name: str) -> DataFrame:
         """``(<name>_key, <name>_code)`` of one single-code dimension."""
         return self.read("dim_code").filter(F.col("dimension") == name).select(
@@ -185,9 +207,10 @@ def calendar_days(date_range: DataFrame) -> DataFrame:
 def extend_date_dimension(wh: Warehouse, t: SourceTables) -> DataFrame:
     """Add the days of the needed range that the calendar lacks; the calendar only grows."""
     existing = wh.read("dim_date")
-    new = calendar_days(calendar_range(t)).join(existing.select("date_id"), "date_id", "left_anti")
-    if not new.isEmpty():
-        wh.write("dim_date", existing.unionByName(new))
+    new = calendar_days(calendar_range(t))
+    if not wh.is_new("dim_date"):
+        new = new.join(existing.select("date_id"), "date_id", "left_anti")
+    wh.append("dim_date", existing, new)
     return wh.read("dim_date")
 
 
@@ -199,9 +222,9 @@ def extend_code_dimensions(wh: Warehouse, t: SourceTables) -> DataFrame:
     incoming = t.table("code_catalog").filter(F.col("catalog").isin(names)).select(
         F.col("catalog").alias("dimension"), "code")
     existing = wh.read("dim_code")
-    new = insert_if_absent(existing, incoming, "member_key", ["code"], partition_by=["dimension"])
-    if not new.isEmpty():
-        wh.write("dim_code", existing.unionByName(new.select(*existing.columns)))
+    new = insert_if_absent(existing, incoming, "member_key", ["code"], partition_by=["dimension"],
+                           existing_is_empty=wh.is_new("dim_code"))
+    wh.append("dim_code", existing, new)
     return wh.read("dim_code")
 
 
@@ -209,9 +232,9 @@ def extend_employment_length(wh: Warehouse, t: SourceTables) -> DataFrame:
     """Insert unseen employment-length texts; the ``years`` attribute is never updated."""
     incoming = t.codes("emp_length", "years").select(F.col("code").alias("original_text"), "years")
     existing = wh.read("dim_employment_length")
-    new = insert_if_absent(existing, incoming, "employment_length_key", ["original_text"], ["years"])
-    if not new.isEmpty():
-        wh.write("dim_employment_length", existing.unionByName(new.select(*existing.columns)))
+    new = insert_if_absent(existing, incoming, "employment_length_key", ["original_text"], ["years"],
+                           existing_is_empty=wh.is_new("dim_employment_length"))
+    wh.append("dim_employment_length", existing, new)
     return wh.read("dim_employment_length")
 
 
@@ -223,9 +246,9 @@ def extend_sub_grade(wh: Warehouse, t: SourceTables) -> DataFrame:
     incoming = (subs.join(grades, "parent_id").join(F.broadcast(grade_dim), "grade_code")
                 .select("sub_grade_code", "grade_key", "grade_code"))
     existing = wh.read("dim_sub_grade")
-    new = insert_if_absent(existing, incoming, "sub_grade_key", ["sub_grade_code"], ["grade_key", "grade_code"])
-    if not new.isEmpty():
-        wh.write("dim_sub_grade", existing.unionByName(new.select(*existing.columns)))
+    new = insert_if_absent(existing, incoming, "sub_grade_key", ["sub_grade_code"], ["grade_key", "grade_code"],
+                           existing_is_empty=wh.is_new("dim_sub_grade"))
+    wh.append("dim_sub_grade", existing, new)
     return wh.read("dim_sub_grade")
 
 
@@ -246,9 +269,9 @@ def extend_location(wh: Warehouse, t: SourceTables) -> DataFrame:
     zips = t.codes("zip3").select(F.col("code_id").alias("zip3_id"), F.col("code").alias("zip3"))
     incoming = pairs.join(states, "state_id", "left").join(zips, "zip3_id", "left").select("state_code", "zip3")
     existing = wh.read("dim_location")
-    new = insert_if_absent(existing, incoming, "location_key", ["state_code", "zip3"])
-    if not new.isEmpty():
-        wh.write("dim_location", existing.unionByName(new.select(*existing.columns)))
+    new = insert_if_absent(existing, incoming, "location_key", ["state_code", "zip3"],
+                           existing_is_empty=wh.is_new("dim_location"))
+    wh.append("dim_location", existing, new)
     return wh.read("dim_location")
 
 
@@ -263,16 +286,28 @@ def extend_dimensions(wh: Warehouse, t: SourceTables) -> None:
 
 # -- key maps ---------------------------------------------------------------------------
 
-def code_key_map(wh: Warehouse, t: SourceTables, dimension: str, id_col: str) -> DataFrame:
-    """``(id_col, <dimension>_key)``: source catalog id to warehouse key, through the code."""
-    codes = t.codes(dimension).select(F.col("code_id").alias(id_col), F.col("code").alias(f"{dimension}_code"))
-    dim = wh.code_dimension(dimension)
-    return F.broadcast(codes.join(dim, f"{dimension}_code").select(id_col, f"{dimension}_key"))
+def dimension_key_lookup(wh: Warehouse, t: SourceTables) -> DataFrame:
+    """``(list_key, member_key)``: every source code id of the code dimensions to its warehouse key.
+
+    One small frame for all thirteen dimensions, so a fact plan broadcasts it
+    once and every key lookup reuses that exchange.
+    """
+    names = [d.catalog for d in CODE_DIMENSIONS]
+    codes = t.code_catalog.filter(F.col("catalog").isin(names)).select(
+        F.col("catalog").alias("dimension"), "code_id", "code")
+    keyed = codes.join(wh.read("dim_code"), ["dimension", "code"])
+    position = F.array_position(F.array(*[F.lit(c) for c in CATALOGS]), F.col("dimension"))
+    return broadcast_if_small(keyed.select(
+        (position.cast("long") * F.lit(1 << 32) + F.col("code_id").cast("long")).alias("list_key"),
+        "member_key"))
 
 
 def _key_maps_for(wh: Warehouse, t: SourceTables, frame: DataFrame, specs: list[tuple[str, str]]) -> DataFrame:
+    lookup = dimension_key_lookup(wh, t)
     for dimension, id_col in specs:
-        frame = frame.join(code_key_map(wh, t, dimension, id_col), id_col, "left")
+        tag = f"__{dimension}_list_key"
+        keys = lookup.select(F.col("list_key").alias(tag), F.col("member_key").alias(f"{dimension}_key"))
+        frame = frame.join(keys, code_list_key(dimension, F.col(id_col)) == F.col(tag), "left").drop(tag)
     return frame
 
 

@@ -67,6 +67,16 @@ SOURCE_DDL: dict[str, str] = {
 }
 
 
+# Names of the code lists held in code_catalog, in a fixed order; a list's
+# position tags its ids in the combined lookup of all lists.
+CATALOGS = (
+    "loan_status", "purpose", "grade", "sub_grade", "term", "home_ownership", "emp_length", "state",
+    "zip3", "verification_status", "application_type", "disbursement_method", "policy_code",
+    "settlement_status", "hardship_type", "hardship_status", "hardship_loan_status",
+    "initial_list_status", "emp_title",
+)
+
+
 def schema_of(table: str) -> T.StructType:
     return T._parse_datatype_string(SOURCE_DDL[table])
 

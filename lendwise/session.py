@@ -83,3 +83,15 @@ def local_path(path: str) -> str:
 def ensure_parent(path: str) -> None:
     if is_local_path(path):
         os.makedirs(os.path.dirname(local_path(path)) or ".", exist_ok=True)
+
+
+def materialize(spark: SparkSession, frame, job: str):
+    """Write ``frame`` once under the shared folder and return a frame reading that copy.
+
+    Used where several jobs read the same expensive intermediate: each then
+    scans Parquet instead of re-running the plan, and the lineage is cut, so a
+    lost executor recomputes from the copy rather than from the sources.
+    """
+    path = f"{run_dir(spark, job)}/data"
+    frame.write.mode("errorifexists").parquet(path)
+    return spark.read.parquet(path)

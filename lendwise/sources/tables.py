@@ -6,7 +6,16 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lendwise.operators.broadcast import MAX_BROADCAST_ROWS, fits_broadcast
-from lendwise.schemas import schema_of
+from lendwise.schemas import CATALOGS, schema_of
+
+# Ids of different code lists are told apart in the combined lookup by the
+# list's position, shifted above the 32-bit id range.
+_LIST_SHIFT = 1 << 32
+
+
+def code_list_key(catalog: str, code_id: F.Column) -> F.Column:
+    """Key of ``code_id`` of list ``catalog`` in the combined code lookup."""
+    return F.lit((CATALOGS.index(catalog) + 1) * _LIST_SHIFT) + code_id.cast("long")
 
 
 class SourceTables:
@@ -23,6 +32,7 @@ class SourceTables:
         self.fmt = fmt
         self._frames: dict[str, DataFrame] = {}
         self._catalog_small: bool | None = None
+        self._lookup: DataFrame | None = None
 
     def path(self, name: str) -> str:
         return f"{self.folder}/{name}.{self.fmt}"
@@ -52,6 +62,20 @@ class SourceTables:
             self._catalog_small = fits_broadcast(self.table("code_catalog"), MAX_BROADCAST_ROWS)
         return self._catalog_small
 
+    def code_lookup(self) -> DataFrame:
+        """All code lists as one frame ``(list_key, code, parent_id, years)``.
+
+        Every decode of a plan joins this same frame, so Spark broadcasts it
+        once and reuses the exchange for all of them.
+        """
+        if self._lookup is None:
+            position = F.array_position(F.array(*[F.lit(c) for c in CATALOGS]), F.col("catalog"))
+            frame = self.table("code_catalog").filter(position > 0).select(
+                (position.cast("long") * F.lit(_LIST_SHIFT) + F.col("code_id").cast("long")).alias("list_key"),
+                "code", "parent_id", "years")
+            self._lookup = F.broadcast(frame) if self.catalog_is_small else frame
+        return self._lookup
+
     def codes(self, catalog: str, *extra: str) -> DataFrame:
         """``(code_id, code, *extra)`` of one code list, broadcast when small."""
         frame = (
