@@ -14,6 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lendwise.functions.numbers import mean
+from lendwise.operators.broadcast import broadcast_if_small
 from lendwise.plans import warehouse as W
 from lendwise.session import run_dir
 from lendwise.sources.tables import SourceTables
@@ -103,8 +104,10 @@ def incremental_warehouse_load(spark: SparkSession, folder: str, root: str | Non
 
 def monthly_volume(originations: DataFrame, calendar: DataFrame) -> DataFrame:
     """Loans, funded total and mean rate per decision month."""
-    days = calendar.select(F.col("date_id").alias("decision_date_id"), "year", "month", "month_name")
-    rows = originations.join(F.broadcast(days), "decision_date_id")
+    # The calendar's length follows the span of source dates, so it is broadcast only after a size check.
+    days = broadcast_if_small(calendar.select(F.col("date_id").alias("decision_date_id"), "year", "month",
+                                              "month_name"))
+    rows = originations.join(days, "decision_date_id")
     return rows.groupBy(F.col("year").cast("int").alias("year"), F.col("month").cast("int").alias("month"),
                         "month_name").agg(
         F.count(F.lit(1)).alias("loans"),

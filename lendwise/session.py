@@ -52,15 +52,17 @@ def apply_runtime_conf(spark: SparkSession) -> None:
 def shared_dir(spark: SparkSession) -> str:
     """The cluster-wide folder for checkpoints and job output.
 
-    It is the folder named by ``spark.checkpoint.dir``. Only when the session
-    names none (a local run or a test) does this create a private temporary
-    folder and register it as the checkpoint folder.
+    It is the folder named by ``spark.checkpoint.dir``. Only a local session
+    that names none (a test or a laptop run) gets a private temporary folder,
+    registered as its checkpoint folder; a cluster session must name one.
     """
     configured = spark.conf.get("spark.checkpoint.dir", None)
     if not configured:
         configured = spark.sparkContext.getConf().get("spark.checkpoint.dir", None)
     if configured:
         return configured.rstrip("/")
+    if not spark.sparkContext.master.startswith("local"):
+        raise RuntimeError("set spark.checkpoint.dir to a folder every executor can reach")
     local = tempfile.mkdtemp(prefix="lendwise-")
     spark.conf.set("spark.checkpoint.dir", local)
     spark.sparkContext.setCheckpointDir(local)

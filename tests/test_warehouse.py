@@ -148,3 +148,24 @@ def test_incremental_load_merges_by_loan(spark, small_dir, tmp_path):
     latest = {r.loan_id for r in W.build_fact_performance(wh, second).collect()}
     assert after == stored_before | latest
     assert wh.read("fact_performance_snapshot").groupBy("loan_id").count().filter("count > 1").count() == 0
+
+
+def test_loaded_warehouse_has_no_orphans_and_no_duplicate_keys(spark, small_dir, tmp_path):
+    orphans = J.warehouse_reference_audit(spark, small_dir, str(tmp_path)).collect()
+    assert len(orphans) == len(J.FACT_REFERENCES)
+    assert all(r.orphan_rows == 0 for r in orphans), [r for r in orphans if r.orphan_rows]
+    wh = W.Warehouse(spark, str(tmp_path))
+    assert J.audit_warehouse_keys(wh).count() == 0
+
+
+def test_warehouse_audits_find_planted_violations(spark, small_dir, tmp_path):
+    wh = W.Warehouse(spark, str(tmp_path))
+    W.full_load(wh, SourceTables(spark, small_dir))
+    fact = wh.read("fact_originations")
+    # A made-up fact row pointing at a purpose key no dimension holds, repeating a stored loan id.
+    bad = fact.limit(1).withColumn("purpose_key", F.lit(99999))
+    wh.write("fact_originations", fact.unionByName(bad))
+    orphans = {r.child: r.orphan_rows for r in J.audit_warehouse_references(wh).collect()}
+    assert orphans["fact_originations.purpose_key"] == 1
+    dups = J.audit_warehouse_keys(wh).collect()
+    assert [(r.table_name, r.copies) for r in dups] == [("fact_originations", 2)]
