@@ -27,26 +27,28 @@ def assign_keys(new_members: DataFrame, existing: DataFrame, key_col: str,
 
     Keys are numbered in natural-key order (NULLs first), so a rerun on the
     same input numbers the same way and existing keys never change. The
-    numbering window runs per ``partition_by`` group; dimension members are
-    bounded by their code lists, so each group is small.
+    current maximum comes from a window over stored and new members together,
+    so nothing is fetched to the driver; the windows run per ``partition_by``
+    group, and dimension members are bounded by their code lists.
     """
     partition_by = partition_by or []
     order = [F.col(c).asc_nulls_first() for c in natural_key]
-    window = Window.partitionBy(*partition_by).orderBy(*order)
+    members = new_members.withColumn("__new", F.lit(True))
     if existing_is_empty:
-        numbered = new_members.withColumn("__max_key", F.lit(0))
-    elif partition_by:
-        maxima = existing.groupBy(*partition_by).agg(F.max(key_col).alias("__max_key"))
-        numbered = new_members.join(F.broadcast(maxima), partition_by, "left")
+        numbered = members.withColumn("__max_key", F.lit(0))
     else:
-        # One scalar: the largest key already stored.
-        current = existing.agg(F.max(key_col)).first()[0]
-        numbered = new_members.withColumn("__max_key", F.lit(current).cast("int"))
+        stored = existing.select(*partition_by, *natural_key, F.col(key_col).alias("__stored_key"),
+                                 F.lit(False).alias("__new"))
+        both = members.withColumn("__stored_key", F.lit(None).cast("int")).unionByName(
+            stored, allowMissingColumns=True)
+        numbered = both.withColumn(
+            "__max_key", F.max("__stored_key").over(Window.partitionBy(*partition_by))
+        ).filter(F.col("__new")).drop("__stored_key")
     return (
         numbered
         .withColumn(key_col, (F.coalesce(F.col("__max_key"), F.lit(0))
-                              + F.row_number().over(window)).cast("int"))
-        .drop("__max_key")
+                              + F.row_number().over(Window.partitionBy(*partition_by).orderBy(*order))).cast("int"))
+        .drop("__max_key", "__new")
     )
 
 

@@ -103,3 +103,17 @@ def train_and_score(features: DataFrame, holdout: Column) -> DataFrame:
     scored = model.transform(test)
     return scored.select("loan_id", F.col("label").cast("int").alias("label"),
                          vector_to_array("probability")[1].alias("probability"))
+
+
+def default_probability_model(spark, folder: str, holdout_percent: int = 20) -> DataFrame:
+    """Train on most labeled loans and score a held-out share, chosen by a hash of the loan id.
+
+    The labeled origination features are written once under the shared
+    folder, so the several passes of fitting read Parquet instead of re-running
+    the joins.
+    """
+    from lendwise.session import materialize
+
+    features = materialize(spark, origination_features(SourceTables(spark, folder)), "default_features")
+    holdout = F.pmod(F.xxhash64("loan_id"), F.lit(100)) < holdout_percent
+    return train_and_score(features, holdout)
