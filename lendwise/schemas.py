@@ -6,6 +6,7 @@ keys, NOT NULL, widths, ranges) and the warehouse writers.
 
 from __future__ import annotations
 
+import re
 from dataclasses import dataclass, field
 
 from pyspark.sql import types as T
@@ -158,48 +159,61 @@ class ColumnRule:
     low: float | None = None
     high: float | None = None
     length: int | None = None
+    catalog: str | None = None  # for code_catalog rules: the code list they apply to
 
 
 def _not_null(table: str, *columns: str) -> list[ColumnRule]:
     return [ColumnRule(table, c, "not_null") for c in columns]
 
 
-def _decimal_range(table: str, column: str, precision: int, scale: int) -> ColumnRule:
-    bound = 10 ** (precision - scale) - 10 ** (-scale)
-    return ColumnRule(table, column, "range", f"decimal({precision},{scale})", -bound, bound)
+def _decimal_ranges() -> list[ColumnRule]:
+    """The range of every declared decimal column, read from the declarations above."""
+    rules = []
+    for table, ddl in SOURCE_DDL.items():
+        for name, p, sc in re.findall(r"(\w+) decimal\((\d+),(\d+)\)", ddl):
+            p, sc = int(p), int(sc)
+            bound = 10 ** (p - sc) - 10 ** (-sc)
+            rules.append(ColumnRule(table, name, "range", f"decimal({p},{sc})", -bound, bound))
+    return rules
 
 
-def _int_range(table: str, column: str, kind: str) -> ColumnRule:
-    bits = {"tinyint": 8, "smallint": 16, "int": 32}[kind]
-    return ColumnRule(table, column, "range", kind, -(2 ** (bits - 1)), 2 ** (bits - 1) - 1)
+def _width(table: str, column: str, kind: str, length: int, catalog: str | None = None) -> ColumnRule:
+    limit = f"{kind}({length})" if catalog is None else f"{catalog}: {kind}({length})"
+    return ColumnRule(table, column, "max_length", limit, length=length, catalog=catalog)
 
 
-# Rules from the source DDL: NOT NULL columns, CHAR/VARCHAR widths and the
-# ranges of the declared numeric types. Text widths are in characters.
+# Declared width of the code column of each code list.
+CODE_WIDTHS = {
+    "verification_status": ("varchar", 32), "purpose": ("varchar", 64), "application_type": ("varchar", 16),
+    "policy_code": ("varchar", 16), "disbursement_method": ("varchar", 16),
+    "initial_list_status": ("varchar", 8), "state": ("varchar", 16), "zip3": ("char", 3),
+    "emp_length": ("varchar", 32), "emp_title": ("varchar", 512), "grade": ("char", 1),
+    "hardship_loan_status": ("varchar", 64), "hardship_status": ("varchar", 64),
+    "hardship_type": ("varchar", 64), "home_ownership": ("varchar", 16), "loan_status": ("varchar", 64),
+    "settlement_status": ("varchar", 64), "sub_grade": ("char", 2),
+}
+
+# Rules from the source DDL: NOT NULL columns, CHAR/VARCHAR widths (in
+# characters) and the ranges of the declared numeric types.
 COLUMN_RULES: list[ColumnRule] = [
     *_not_null("application", "application_id", "borrower_id", "source_system_code",
                "external_application_key", "application_date"),
-    ColumnRule("application", "source_system_code", "max_length", "char(1)", length=1),
-    ColumnRule("application", "external_application_key", "max_length", "char(32)", length=32),
+    _width("application", "source_system_code", "char", 1),
+    _width("application", "external_application_key", "char", 32),
     *_not_null("loan", "loan_id", "application_id"),
     *_not_null("loan_terms", "loan_id"),
-    _decimal_range("loan_terms", "installment", 14, 2),
-    _decimal_range("loan_terms", "int_rate", 6, 2),
     *_not_null("applicant_financials", "application_id"),
-    _decimal_range("applicant_financials", "annual_inc", 14, 2),
-    _decimal_range("applicant_financials", "dti", 6, 2),
     *_not_null("application_address", "application_id"),
     *_not_null("credit_history", "application_id"),
-    _decimal_range("credit_history", "revol_util", 6, 1),
     *_not_null("employment", "application_id"),
     *_not_null("payment_status", "loan_id"),
-    _int_range("payment_status", "pymnt_plan", "tinyint"),
     *_not_null("hardship_case", "loan_id"),
     *_not_null("settlement_case", "loan_id"),
-    _int_range("settlement_case", "debt_settlement_flag", "tinyint"),
-    ColumnRule("settlement_case", "settlement_term", "max_length", "varchar(16)", length=16),
+    _width("settlement_case", "settlement_term", "varchar", 64),
     *_not_null("code_catalog", "catalog", "code_id", "code"),
-    ColumnRule("code_catalog", "code", "max_length", "varchar(64)", length=64),
+    *[_width("code_catalog", "code", kind, n, catalog) for catalog, (kind, n) in CODE_WIDTHS.items()],
+    ColumnRule("code_catalog", "code", "range", "term: tinyint", -128, 127, catalog="term"),
+    *[r for r in _decimal_ranges() if r.table not in ("listing", "borrower")],
 ]
 
 

@@ -123,3 +123,16 @@ def test_decodes_share_one_broadcast(spark, medium_dir):
     finally:
         spark.conf.set("spark.sql.adaptive.enabled", "true")
     assert plan.count("ReusedExchange") >= 5
+
+
+def test_hot_keys_are_pre_aggregated_before_their_shuffle(spark, medium_dir):
+    from lendwise.plans import source_summaries as S
+    spark.conf.set("spark.sql.adaptive.enabled", "false")
+    try:
+        plan = _plan(S.borrower_exposure(spark, medium_dir))
+        purpose_plan = _plan(R.risk_by_purpose(build_wide_frame(SourceTables(spark, medium_dir))))
+    finally:
+        spark.conf.set("spark.sql.adaptive.enabled", "true")
+    # The placeholder borrower and the dominant purpose are summed map-side first.
+    assert "partial_sum" in plan and "partial_count" in plan
+    assert "partial_count" in purpose_plan
