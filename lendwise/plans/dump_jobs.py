@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from lendwise.schemas import schema_of
 from lendwise.session import run_dir
 from lendwise.sources import storage
-from lendwise.sources.dumps import dump_tables, parse_table
+from lendwise.sources.dumps import dump_tables, parse_table, statement_lines
 from lendwise.sources.tables import SourceTables
 
 # Tables that exist in the source only as dump text.
@@ -45,9 +45,10 @@ def restore_tables(spark: SparkSession, lines: DataFrame, output_root: str,
     missing = [t for t in manifest if t not in present]
     if missing:
         raise MissingDumpError(f"no dump file for: {', '.join(missing)}")
+    statements = statement_lines(lines)
     frames = []
     for table in manifest:
-        path = storage.write_table(parse_table(lines, table, schema_of(table)), output_root, table)
+        path = storage.write_table(parse_table(lines, table, schema_of(table), statements), output_root, table)
         frames.append(spark.read.parquet(path).agg(F.count(F.lit(1)).alias("rows")).select(
             F.lit(table).alias("table_name"), "rows"))
     return reduce(lambda a, b: a.unionByName(b), frames)

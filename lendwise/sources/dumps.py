@@ -109,10 +109,15 @@ def typed_value(token: F.Column, data_type: T.DataType) -> F.Column:
     return text.try_cast(data_type)
 
 
-def parse_table(lines: DataFrame, table: str, schema: T.StructType | None = None) -> DataFrame:
-    """Typed rows of ``table`` from dump text: one row per tuple of its INSERT statements."""
+def parse_table(lines: DataFrame, table: str, schema: T.StructType | None = None,
+                statements: DataFrame | None = None) -> DataFrame:
+    """Typed rows of ``table`` from dump text: one row per tuple of its INSERT statements.
+
+    ``statements`` may pass the result of :func:`statement_lines` when several
+    tables are parsed from the same text.
+    """
     schema = schema or schema_of(table)
-    stmts = statement_lines(lines).filter(F.col("table") == table)
+    stmts = (statements if statements is not None else statement_lines(lines)).filter(F.col("table") == table)
     tuples = stmts.select(F.explode("tuples").alias("t")).select(parse_values(F.col("t")).alias("v"))
     return tuples.select(*[
         typed_value(F.col("v")[i], field.dataType).alias(field.name) for i, field in enumerate(schema.fields)
