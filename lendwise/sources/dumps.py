@@ -10,11 +10,14 @@ task, however large it is.
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from lendwise.schemas import schema_of
+from lendwise.session import materialize
 
 # A single-quoted string with backslash escapes (unrolled, possessive: no
 # backtracking and no deep recursion on long strings).
@@ -44,46 +47,77 @@ def _unescape(quoted: F.Column) -> F.Column:
     return F.array_join(F.transform(pieces, piece_text), "")
 
 
-def classify_lines(lines: DataFrame) -> DataFrame:
-    """Per line: the table it inserts into (NULL if none), its tuples, whether it ends the statement."""
-    head = F.regexp_extract(F.col("line"), INSERT_HEAD, 1)
-    start_table = F.when(head != "", head)
-    body = F.when(start_table.isNotNull(), F.regexp_replace(F.col("line"), INSERT_HEAD, "")).otherwise(
-        F.col("line"))
+def _head(line: F.Column) -> F.Column:
+    found = F.regexp_extract(line, INSERT_HEAD, 1)
+    return F.when(found != "", found)
+
+
+def _body(line: F.Column) -> F.Column:
+    return F.regexp_replace(line, INSERT_HEAD, "")
+
+
+def line_flags(lines: DataFrame) -> DataFrame:
+    """Per line, cheaply: the table it starts inserting into, whether it opens with a tuple,
+    and whether it ends its statement.
+
+    Quoted text never spans lines, so a statement line ends its statement
+    exactly when it ends with a closed tuple and ';'; inside quotes that
+    pattern could only end a line if the string ran on to the next line.
+    """
     return lines.select(
-        "file_name", "line_no", "line",
-        start_table.alias("start_table"),
-        body.alias("body"),
-    ).withColumn("tuples", F.regexp_extract_all(F.col("body"), F.lit(TUPLE), 0)).withColumn(
-        # What is left after removing the tuples: separators and the terminating ';'.
-        "rest", F.regexp_replace(F.col("body"), TUPLE, "")
-    ).withColumn("opens_tuples", F.regexp_like(F.col("body"), F.lit(r"^\s*\("))).withColumn(
-        "ends", F.regexp_like(F.col("rest"), F.lit(r";\s*$")))
+        "file_name", "line_no", _head(F.col("line")).alias("start_table"),
+        F.regexp_like(F.col("line"), F.lit(r"^\s*\(")).alias("opens"),
+        F.regexp_like(F.col("line"), F.lit(r"\)\s*;\s*$")).alias("ends"))
 
 
-def statement_lines(lines: DataFrame, max_lines: int = 64) -> DataFrame:
-    """Lines inside INSERT statements, each tagged with its statement's table.
+def continuation_lines(lines: DataFrame, max_lines: int = 64) -> DataFrame:
+    """``(file_name, line_no, table)`` of lines that continue an unterminated INSERT statement.
 
-    A line continues a statement when the line before it is inside an
-    unterminated statement and it begins with a tuple. Each round joins the
-    still-open lines to their next line; rounds stop when no statement is
-    open, at most ``max_lines`` rounds.
+    Each round joins the still-open lines to the next line of their file when
+    that line begins with a tuple; rounds stop when no statement is open, at
+    most ``max_lines`` rounds. Only the flags of open and candidate lines take
+    part, so the joins stay small whatever the size of the text. The flags are
+    cached while the rounds run; the result is written to the shared folder
+    and the cache released before returning.
     """
-    classified = classify_lines(lines).cache()
-    found = classified.filter(F.col("start_table").isNotNull()).select(
-        "file_name", "line_no", F.col("start_table").alias("table"), "tuples", "ends")
-    result = found
-    frontier = found.filter(~F.col("ends"))
+    spark = lines.sparkSession
+    flags = line_flags(lines).cache()
+    frontier = flags.filter(F.col("start_table").isNotNull() & ~F.col("ends")).select(
+        "file_name", "line_no", F.col("start_table").alias("table"))
+    candidates = flags.filter(F.col("start_table").isNull() & F.col("opens")).select(
+        "file_name", (F.col("line_no") - 1).alias("prev_no"), "line_no", "ends")
+    found = []
     for _ in range(max_lines):
         if frontier.isEmpty():
             break
-        nxt = classified.filter(F.col("start_table").isNull() & F.col("opens_tuples")).select(
-            "file_name", (F.col("line_no") - 1).alias("prev_no"), "line_no", "tuples", "ends")
-        cont = frontier.select("file_name", F.col("line_no").alias("prev_no"), "table").join(
-            nxt, ["file_name", "prev_no"]).select("file_name", "line_no", "table", "tuples", "ends")
-        result = result.unionByName(cont)
-        frontier = cont.filter(~F.col("ends"))
-    return result
+        step = frontier.select("file_name", F.col("line_no").alias("prev_no"), "table").join(
+            candidates, ["file_name", "prev_no"]).select("file_name", "line_no", "table", "ends")
+        found.append(step.select("file_name", "line_no", "table"))
+        frontier = step.filter(~F.col("ends")).select("file_name", "line_no", "table")
+    try:
+        if not found:
+            return spark.createDataFrame([], "file_name string, line_no int, table string")
+        return materialize(spark, reduce(lambda a, b: a.unionByName(b), found), "dump_continuations")
+    finally:
+        flags.unpersist()
+
+
+def statement_lines(lines: DataFrame, max_lines: int = 64) -> DataFrame:
+    """Lines inside INSERT statements: ``(file_name, line_no, table, tuples)``.
+
+    Statement heads are found line by line; the few continuation lines are
+    matched to their statement by :func:`continuation_lines`. Tuples are
+    extracted once, only from statement lines.
+    """
+    heads = lines.select("file_name", "line_no", _head(F.col("line")).alias("table"), "line").filter(
+        F.col("table").isNotNull()).select(
+        "file_name", "line_no", "table",
+        F.regexp_extract_all(_body(F.col("line")), F.lit(TUPLE), 0).alias("tuples"))
+    conts = continuation_lines(lines, max_lines)
+    candidate_text = lines.filter(_head(F.col("line")).isNull() & F.regexp_like(F.col("line"), F.lit(r"^\s*\(")))
+    cont_rows = candidate_text.join(conts, ["file_name", "line_no"]).select(
+        "file_name", "line_no", "table", F.regexp_extract_all(F.col("line"), F.lit(TUPLE), 0).alias("tuples"))
+    return heads.unionByName(cont_rows)
 
 
 def dump_tables(lines: DataFrame) -> DataFrame:
