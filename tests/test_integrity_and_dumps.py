@@ -98,7 +98,7 @@ ESCAPES = {"0": "\0", "b": "\b", "n": "\n", "r": "\r", "t": "\t", "Z": "\x1a"}
 
 
 def read_dump(lines_by_file: dict[str, list[str]], table: str) -> list[tuple]:
-    """Character-by-character reader of INSERT statements, used as the reference."""
+    """Character-by-character reader of INSERT statements, giving the expected rows."""
     rows = []
     head = f"INSERT INTO `{table}` VALUES "
     for lines in lines_by_file.values():
@@ -149,7 +149,7 @@ def read_dump(lines_by_file: dict[str, list[str]], table: str) -> list[tuple]:
 
 @pytest.mark.parametrize("size", ["small_dir", "medium_dir", "odd_dir"])
 @pytest.mark.parametrize("table,job", [("listing", D.parse_listing_dump), ("borrower", D.parse_borrower_dump)])
-def test_dump_parse_matches_reference_reader(spark, request, size, table, job):
+def test_dump_parse_matches_character_reader(spark, request, size, table, job):
     folder = request.getfixturevalue(size)
     _, raw = duck_rows(folder, "SELECT file_name, line FROM dump_lines ORDER BY file_name, line_no")
     by_file: dict[str, list[str]] = {}
