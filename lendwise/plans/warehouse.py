@@ -16,6 +16,8 @@ second form serves read-only analyses that need the facts but no stored copy.
 from __future__ import annotations
 
 import uuid
+from collections.abc import Callable
+from concurrent.futures import ThreadPoolExecutor, wait
 from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
@@ -275,13 +277,30 @@ def extend_location(wh: Warehouse, t: SourceTables) -> DataFrame:
     return wh.read("dim_location")
 
 
+def in_parallel(*steps: Callable[[], object]) -> list[object]:
+    """Run independent steps as concurrent Spark jobs and return their results in order.
+
+    Each step submits its own jobs from its own thread, so the scheduler can
+    run small jobs side by side instead of one after another; the first
+    failure is raised after all steps have finished.
+    """
+    with ThreadPoolExecutor(max_workers=len(steps)) as pool:
+        futures = [pool.submit(step) for step in steps]
+        wait(futures)
+    return [f.result() for f in futures]
+
+
 def extend_dimensions(wh: Warehouse, t: SourceTables) -> None:
-    """Calendar, code dimensions, employment length, sub-grade (after grade), then location."""
-    extend_date_dimension(wh, t)
-    extend_code_dimensions(wh, t)
-    extend_employment_length(wh, t)
-    extend_sub_grade(wh, t)
-    extend_location(wh, t)
+    """Calendar, code dimensions then sub-grade (which needs grade), employment length and location.
+
+    The four independent chains run concurrently.
+    """
+    def codes_then_sub_grades():
+        extend_code_dimensions(wh, t)
+        extend_sub_grade(wh, t)
+
+    in_parallel(lambda: extend_date_dimension(wh, t), codes_then_sub_grades,
+                lambda: extend_employment_length(wh, t), lambda: extend_location(wh, t))
 
 
 # -- key maps ---------------------------------------------------------------------------
@@ -414,8 +433,8 @@ def full_load(wh: Warehouse, t: SourceTables) -> DataFrame:
     """
     with wh.lock():
         extend_dimensions(wh, t)
-        wh.write("fact_originations", build_fact_originations(wh, t))
-        wh.write("fact_performance_snapshot", build_fact_performance(wh, t))
+        in_parallel(lambda: wh.write("fact_originations", build_fact_originations(wh, t)),
+                    lambda: wh.write("fact_performance_snapshot", build_fact_performance(wh, t)))
     return table_counts(wh)
 
 
@@ -426,12 +445,13 @@ def incremental_load(wh: Warehouse, t: SourceTables) -> DataFrame:
     loans absent from the source stay; nothing is deleted. Each merged fact is
     written as a whole new version.
     """
+    def merge(name: str, build) -> None:
+        wh.write(name, upsert(wh.read(name), build(wh, t), ["loan_id"]))
+
     with wh.lock():
         extend_dimensions(wh, t)
-        for name, build in (("fact_originations", build_fact_originations),
-                            ("fact_performance_snapshot", build_fact_performance)):
-            merged = upsert(wh.read(name), build(wh, t), ["loan_id"])
-            wh.write(name, merged)
+        in_parallel(lambda: merge("fact_originations", build_fact_originations),
+                    lambda: merge("fact_performance_snapshot", build_fact_performance))
     return table_counts(wh)
 
 
