@@ -16,8 +16,6 @@ second form serves read-only analyses that need the facts but no stored copy.
 from __future__ import annotations
 
 import uuid
-from collections.abc import Callable
-from concurrent.futures import ThreadPoolExecutor, wait
 from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
@@ -29,6 +27,7 @@ from lendwise.operators.broadcast import broadcast_if_small
 from lendwise.operators.grain import one_row_per_key
 from lendwise.operators.merge import insert_if_absent, upsert
 from lendwise.schemas import CATALOGS, CODE_DIMENSIONS
+from lendwise.session import in_parallel
 from lendwise.sources import storage
 from lendwise.sources.tables import SourceTables, code_list_key
 
@@ -277,19 +276,6 @@ def extend_location(wh: Warehouse, t: SourceTables) -> DataFrame:
     return wh.read("dim_location")
 
 
-def in_parallel(*steps: Callable[[], object]) -> list[object]:
-    """Run independent steps as concurrent Spark jobs and return their results in order.
-
-    Each step submits its own jobs from its own thread, so the scheduler can
-    run small jobs side by side instead of one after another; the first
-    failure is raised after all steps have finished.
-    """
-    with ThreadPoolExecutor(max_workers=len(steps)) as pool:
-        futures = [pool.submit(step) for step in steps]
-        wait(futures)
-    return [f.result() for f in futures]
-
-
 def extend_dimensions(wh: Warehouse, t: SourceTables) -> None:
     """Calendar, code dimensions then sub-grade (which needs grade), employment length and location.
 
