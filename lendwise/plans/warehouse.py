@@ -15,6 +15,7 @@ second form serves read-only analyses that need the facts but no stored copy.
 
 from __future__ import annotations
 
+import time
 import uuid
 from functools import reduce
 
@@ -138,26 +139,42 @@ class Warehouse:
 
 
 class _Lock:
-    """Exclusive marker file for one load; removed by the load that made it."""
+    """One load's claim on the warehouse.
 
-    def __init__(self, wh: Warehouse):
+    Each writer creates its own marker ``_writers/<time>-<token>`` and then
+    looks for markers of other writers younger than ``ttl_seconds``; if it
+    finds one, it withdraws its own marker and refuses to run. A marker left
+    by a writer that died ages past the limit and is then ignored, never
+    deleted: each writer removes only the marker it made.
+    """
+
+    def __init__(self, wh: Warehouse, ttl_seconds: int = 6 * 3600):
         self.wh = wh
-        self.path = f"{wh.root}/_writer.lock" if wh.root else None
-        self.token = uuid.uuid4().hex
+        self.ttl = ttl_seconds
+        self.folder = f"{wh.root}/_writers" if wh.root else None
+        self.name = f"{time.time_ns():020d}-{uuid.uuid4().hex}"
 
     def __enter__(self):
-        if self.path is None:
+        if self.folder is None:
             return self
-        fs, jpath = storage._fs(self.wh.spark, self.path)
+        fs, jpath = storage._fs(self.wh.spark, f"{self.folder}/{self.name}")
         fs.mkdirs(jpath.getParent())
-        if not fs.createNewFile(jpath):
-            raise WriterBusyError(f"warehouse {self.wh.root} is being loaded by another writer")
+        fs.createNewFile(jpath)
         self._fs, self._jpath = fs, jpath
+        now = time.time_ns()
+        others = [m for m in storage.list_children(self.wh.spark, self.folder)
+                  if m != self.name and now - int(m.split("-")[0]) < self.ttl * 1_000_000_000]
+        if others:
+            self._release()
+            raise WriterBusyError(f"warehouse {self.wh.root} is being loaded by another writer")
         return self
 
+    def _release(self) -> None:
+        self._fs.delete(self._jpath, False)
+
     def __exit__(self, *exc):
-        if self.path is not None:
-            self._fs.delete(self._jpath, False)
+        if self.folder is not None:
+            self._release()
         return False
 
 

@@ -3,6 +3,8 @@
 from __future__ import annotations
 
 import datetime
+import os
+import time
 
 import pytest
 from pyspark.sql import functions as F
@@ -115,6 +117,18 @@ def test_second_writer_is_refused(spark, tmp_path):
                 pass
     with wh.lock():
         pass
+    assert os.listdir(tmp_path / "_writers") == []
+
+
+def test_marker_of_a_dead_writer_expires(spark, tmp_path):
+    wh = W.Warehouse(spark, str(tmp_path))
+    os.makedirs(tmp_path / "_writers")
+    # A made-up marker left a day ago by a writer that never finished.
+    stale = f"{time.time_ns() - 86400 * 10 ** 9:020d}-deadbeef"
+    (tmp_path / "_writers" / stale).touch()
+    with wh.lock():
+        pass
+    assert os.listdir(tmp_path / "_writers") == [stale]
 
 
 def test_upsert_overwrites_with_nulls_and_keeps_the_rest(spark):
