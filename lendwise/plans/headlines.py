@@ -171,6 +171,16 @@ def _report_array(report: DataFrame, order: list[Column]) -> Column:
     return F.coalesce(dropped.scalar(), F.array().cast(dropped.schema["a"].dataType))
 
 
+def _with_display_labels(key: str, report: DataFrame) -> DataFrame:
+    """Add the dashboard's display names next to the codes (state names, home ownership labels)."""
+    if key == "q2":
+        report = report.withColumn("state", label_of(F.col("state_code"), STATE_LABELS, "Sin dato")).withColumn(
+            "home", label_of(F.col("home_ownership"), HOME_LABELS, NO_HOME_LABEL))
+    if key == "q5":
+        report = report.withColumn("state", label_of(F.col("state_code"), STATE_LABELS, "Sin dato"))
+    return report
+
+
 def build_document(wide: DataFrame, source_path: str) -> DataFrame:
     """One row: ``q1``..``q5`` (array and headline each) and ``meta`` (records, source_path)."""
     spark = wide.sparkSession
@@ -179,7 +189,8 @@ def build_document(wide: DataFrame, source_path: str) -> DataFrame:
     columns = []
     for key, (array_name, order) in DOCUMENT_ARRAYS.items():
         insight = headlines.filter(F.col("report") == key).select("headline").scalar()
-        columns.append(F.struct(_report_array(reports[key], _order(order)).alias(array_name),
+        rows = _with_display_labels(key, reports[key])
+        columns.append(F.struct(_report_array(rows, _order(order)).alias(array_name),
                                 insight.alias("insight")).alias(key))
     records = wide.agg(F.count(F.lit(1))).scalar()
     meta = F.struct(records.alias("records"), F.lit(source_path).alias("source_path")).alias("meta")
