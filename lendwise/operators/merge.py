@@ -8,16 +8,34 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 
-def null_safe_match(left: DataFrame, right: DataFrame, columns: list[str]) -> Column:
-    """Equality on ``columns`` where NULL equals NULL."""
-    return reduce(lambda a, b: a & b, [left[c].eqNullSafe(right[c]) for c in columns])
+def null_safe_match(left: DataFrame, right: DataFrame, columns: list[str],
+                    collated: dict[str, str] | None = None) -> Column:
+    """Equality on ``columns`` where NULL equals NULL; ``collated`` maps a column to its collation."""
+    collated = collated or {}
 
+    def side(frame: DataFrame, c: str) -> Column:
+        return F.collate(frame[c], collated[c]) if c in collated else frame[c]
 
-def unseen_members(incoming: DataFrame, existing: DataFrame, natural_key: list[str]) -> DataFrame:
-    """Distinct natural keys of ``incoming`` absent from ``existing`` (NULL equals NULL)."""
-    candidates = incoming.select(*natural_key).distinct()
+    return reduce(lambda a, b: a & b, [side(left, c).eqNullSafe(side(right, c)) for c in columns])
+
+
+def unseen_members(incoming: DataFrame, existing: DataFrame, natural_key: list[str],
+                   collated: dict[str, str] | None = None) -> DataFrame:
+    """Distinct natural keys of ``incoming`` absent from ``existing`` (NULL equals NULL).
+
+    Columns named in ``collated`` compare under that collation (for example
+    case- and accent-insensitive); of several spellings of one new key, the
+    smallest is kept.
+    """
+    if collated:
+        groups = [F.collate(F.col(c), collated[c]).alias(f"__k_{c}") if c in collated else F.col(c)
+                  for c in natural_key]
+        spelled = [F.min(c).alias(c) for c in natural_key if c in collated]
+        candidates = incoming.groupBy(*groups).agg(*spelled).select(*natural_key)
+    else:
+        candidates = incoming.select(*natural_key).distinct()
     known = existing.select(*natural_key)
-    return candidates.join(known, null_safe_match(candidates, known, natural_key), "left_anti")
+    return candidates.join(known, null_safe_match(candidates, known, natural_key, collated), "left_anti")
 
 
 def assign_keys(new_members: DataFrame, existing: DataFrame, key_col: str,
@@ -54,16 +72,18 @@ def assign_keys(new_members: DataFrame, existing: DataFrame, key_col: str,
 
 def insert_if_absent(existing: DataFrame, incoming: DataFrame, key_col: str,
                      natural_key: list[str], attributes: list[str] | None = None,
-                     partition_by: list[str] | None = None, existing_is_empty: bool = False) -> DataFrame:
+                     partition_by: list[str] | None = None, existing_is_empty: bool = False,
+                     collated: dict[str, str] | None = None) -> DataFrame:
     """New rows for a dimension: unseen natural keys with fresh surrogate keys.
 
     ``attributes`` are carried from the first incoming row of each new member
-    and are never updated for members already stored.
+    and are never updated for members already stored. ``collated`` names key
+    columns compared under a collation.
     """
     attributes = attributes or []
     full_key = (partition_by or []) + natural_key
-    new = (incoming.select(*full_key).distinct() if existing_is_empty
-           else unseen_members(incoming, existing, full_key))
+    new = (incoming.select(*full_key).distinct() if existing_is_empty and not collated
+           else unseen_members(incoming, existing, full_key, collated))
     if attributes:
         attrs = incoming.select(*full_key, *attributes)
         attrs = attrs.groupBy(*full_key).agg(*[F.first(a).alias(a) for a in attributes])

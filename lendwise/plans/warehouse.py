@@ -85,11 +85,18 @@ class WriterBusyError(RuntimeError):
 
 
 class Warehouse:
-    """The warehouse tables, stored under ``root`` or kept in memory when ``root`` is None."""
+    """The warehouse tables, stored under ``root`` or kept in memory when ``root`` is None.
 
-    def __init__(self, spark: SparkSession, root: str | None = None):
+    ``code_collation`` (for example ``"UNICODE_CI_AI"``) makes the code
+    dimensions compare codes under that collation, for a source that respells a
+    code between loads: 'Cash' and 'cash' are then one member with one key.
+    By default codes compare exactly, as the source keeps them unique.
+    """
+
+    def __init__(self, spark: SparkSession, root: str | None = None, code_collation: str | None = None):
         self.spark = spark
         self.root = root.rstrip("/") if root else None
+        self.code_collation = code_collation
         self._memory: dict[str, DataFrame] = {}
 
     def read(self, name: str) -> DataFrame:
@@ -240,8 +247,9 @@ def extend_code_dimensions(wh: Warehouse, t: SourceTables) -> DataFrame:
     incoming = t.table("code_catalog").filter(F.col("catalog").isin(names)).select(
         F.col("catalog").alias("dimension"), "code")
     existing = wh.read("dim_code")
+    collated = {"code": wh.code_collation} if wh.code_collation else None
     new = insert_if_absent(existing, incoming, "member_key", ["code"], partition_by=["dimension"],
-                           existing_is_empty=wh.is_new("dim_code"))
+                           existing_is_empty=wh.is_new("dim_code"), collated=collated)
     wh.append("dim_code", existing, new)
     return wh.read("dim_code")
 
@@ -317,7 +325,13 @@ def dimension_key_lookup(wh: Warehouse, t: SourceTables) -> DataFrame:
     names = [d.catalog for d in CODE_DIMENSIONS]
     codes = t.code_catalog.filter(F.col("catalog").isin(names)).select(
         F.col("catalog").alias("dimension"), "code_id", "code")
-    keyed = codes.join(wh.read("dim_code"), ["dimension", "code"])
+    dims = wh.read("dim_code")
+    if wh.code_collation:
+        same = (codes["dimension"] == dims["dimension"]) & (
+            F.collate(codes["code"], wh.code_collation) == F.collate(dims["code"], wh.code_collation))
+        keyed = codes.join(dims, same).select(codes["dimension"], "code_id", "member_key")
+    else:
+        keyed = codes.join(dims, ["dimension", "code"])
     position = F.array_position(F.array(*[F.lit(c) for c in CATALOGS]), F.col("dimension"))
     return broadcast_if_small(keyed.select(
         (position.cast("long") * F.lit(1 << 32) + F.col("code_id").cast("long")).alias("list_key"),

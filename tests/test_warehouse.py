@@ -183,3 +183,28 @@ def test_warehouse_audits_find_planted_violations(spark, small_dir, tmp_path):
     assert orphans["fact_originations.purpose_key"] == 1
     dups = J.audit_warehouse_keys(wh).collect()
     assert [(r.table_name, r.copies) for r in dups] == [("fact_originations", 2)]
+
+
+def test_collated_codes_keep_their_keys_when_respelled(spark, small_dir, tmp_path):
+    wh = W.Warehouse(spark, str(tmp_path), code_collation="UNICODE_CI_AI")
+    t = SourceTables(spark, small_dir)
+    W.extend_code_dimensions(wh, t)
+    before = {(r.dimension, r.code): r.member_key for r in wh.read("dim_code").collect()}
+    # Made-up respellings of existing codes in the next extract, plus one genuinely new code.
+    catalog = t.code_catalog
+    respelled = catalog.filter(F.col("catalog") == "disbursement_method").withColumn(
+        "code", F.lower("code")).withColumn("code_id", F.col("code_id") + 1000)
+    extra = spark.createDataFrame([("disbursement_method", 2000, "Wire", None, None)], catalog.schema)
+    t.override("code_catalog", catalog.unionByName(respelled).unionByName(extra))
+    W.extend_code_dimensions(wh, t)
+    after = {(r.dimension, r.code): r.member_key for r in wh.read("dim_code").collect()}
+    assert {k: v for k, v in after.items() if k in before} == before
+    assert [k for k in after if k not in before] == [("disbursement_method", "Wire")]
+    keys = {r.list_key: r.member_key for r in W.dimension_key_lookup(wh, t).collect()}
+    cash = before[("disbursement_method", "Cash")]
+    ids = {r.code_id: r.code for r in t.code_catalog.filter(F.col("catalog") == "disbursement_method").collect()}
+    from lendwise.sources.tables import code_list_key
+    lookup = spark.createDataFrame([(i,) for i in ids], "code_id int").select(
+        "code_id", code_list_key("disbursement_method", F.col("code_id")).alias("lk")).collect()
+    mapped = {ids[r.code_id]: keys.get(r.lk) for r in lookup}
+    assert mapped["cash"] == mapped["Cash"] == cash
