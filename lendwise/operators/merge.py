@@ -101,3 +101,9 @@ def upsert(stored: DataFrame, incoming: DataFrame, keys: list[str]) -> DataFrame
     """
     kept = stored.join(incoming.select(*keys), keys, "left_anti")
     return kept.unionByName(incoming.select(*stored.columns))
+
+
+def with_new_members(existing: DataFrame, incoming: DataFrame, key_col: str, natural_key: list[str]) -> DataFrame:
+    """The dimension after an insert-only load: stored rows unchanged plus unseen keys numbered above them."""
+    new = insert_if_absent(existing, incoming, key_col, natural_key)
+    return existing.unionByName(new.select(*existing.columns))

@@ -643,3 +643,15 @@ UNION ALL SELECT 'dim_location', count(*) FROM dim_location
 UNION ALL SELECT 'fact_originations', count(*) FROM fact_originations
 UNION ALL SELECT 'fact_performance_snapshot', count(*) FROM perf_loans
 """
+
+
+def performance_after_merge(wh: Warehouse, latest: SourceTables) -> DataFrame:
+    """The stored performance fact with a flag telling whether the latest source still yields each loan.
+
+    Loans the latest source no longer yields keep their stored row after an
+    upsert; the flag tells them apart.
+    """
+    yielded = accepted_loans(latest).select("loan_id", F.lit(True).alias("in_latest_source"))
+    return wh.read("fact_performance_snapshot").join(yielded, "loan_id", "left").select(
+        "loan_id", "total_pymnt", "out_prncp", "last_payment_date_id",
+        F.coalesce("in_latest_source", F.lit(False)).alias("in_latest_source"))
