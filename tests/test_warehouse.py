@@ -208,3 +208,12 @@ def test_collated_codes_keep_their_keys_when_respelled(spark, small_dir, tmp_pat
         "code_id", code_list_key("disbursement_method", F.col("code_id")).alias("lk")).collect()
     mapped = {ids[r.code_id]: keys.get(r.lk) for r in lookup}
     assert mapped["cash"] == mapped["Cash"] == cash
+
+
+def test_dimension_after_insert_keeps_stored_rows(spark):
+    from lendwise.operators.merge import with_new_members
+    # Made-up stored members keyed 1..3 and incoming codes, each twice.
+    stored = spark.createDataFrame([(1, "a"), (2, "c"), (3, "e")], "member_key int, code string")
+    incoming = spark.createDataFrame([(c,) for c in "abcdf" * 2], "code string")
+    got = {r.code: r.member_key for r in with_new_members(stored, incoming, "member_key", ["code"]).collect()}
+    assert got == {"a": 1, "c": 2, "e": 3, "b": 4, "d": 5, "f": 6}
