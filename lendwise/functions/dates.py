@@ -33,11 +33,6 @@ def is_valid_or_null(c: Column) -> Column:
     return c.isNull() | (c > zero_date())
 
 
-def null_if_zero(c: Column) -> Column:
-    """The date itself when valid, else NULL."""
-    return F.when(is_valid_date(c), c)
-
-
 def date_key(c: Column) -> Column:
     """``YYYYMMDD`` as an int; NULL stays NULL."""
     return (F.year(c) * 10000 + F.month(c) * 100 + F.dayofmonth(c)).cast("int")

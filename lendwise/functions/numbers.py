@@ -48,9 +48,6 @@ def share(flag: Column) -> Column:
     return F.avg(F.when(flag, 1.0).otherwise(0.0))
 
 
-def count_true(flag: Column) -> Column:
-    return F.count_if(F.coalesce(flag, F.lit(False)))
-
 
 def mean(name: str) -> Column:
     """Mean of a column as a double, NULLs skipped.
