@@ -17,7 +17,7 @@ from lendwise.functions.labels import HOME_LABELS, NO_HOME_LABEL, STATE_LABELS,
 from lendwise.functions.numbers import relative_change
 from lendwise.plans import risk_reports as R
 from lendwise.plans.wide_frame import build_wide_frame
-from lendwise.session import materialize, run_dir
+from lendwise.session import in_parallel, materialize, run_dir
 from lendwise.sources import storage
 from lendwise.sources.tables import SourceTables
 
@@ -141,9 +141,22 @@ def shared_wide_frame(spark: SparkSession, folder: str) -> DataFrame:
     return materialize(spark, build_wide_frame(SourceTables(spark, folder)), "wide_loan_frame")
 
 
+def written_reports(spark: SparkSession, wide: DataFrame) -> dict[str, DataFrame]:
+    """The five reports, each written once (concurrently) and read back.
+
+    The document's arrays, its headlines and the row counts all read the
+    reports; reading a few dozen stored rows is cheaper than re-running the
+    aggregates each time.
+    """
+    reports = all_reports(wide)
+    keys = list(reports)
+    frames = in_parallel(*[(lambda k: lambda: materialize(spark, reports[k], f"report_{k}"))(k) for k in keys])
+    return dict(zip(keys, frames))
+
+
 def report_headlines(spark: SparkSession, folder: str) -> DataFrame:
     """One headline sentence per risk report, from the rounded report rows."""
-    return build_headlines(all_reports(shared_wide_frame(spark, folder)))
+    return build_headlines(written_reports(spark, shared_wide_frame(spark, folder)))
 
 
 # -- the metrics document -------------------------------------------------------
@@ -181,10 +194,11 @@ def _with_display_labels(key: str, report: DataFrame) -> DataFrame:
     return report
 
 
-def build_document(wide: DataFrame, source_path: str) -> DataFrame:
+def build_document(wide: DataFrame, source_path: str,
+                   reports: dict[str, DataFrame] | None = None) -> DataFrame:
     """One row: ``q1``..``q5`` (array and headline each) and ``meta`` (records, source_path)."""
     spark = wide.sparkSession
-    reports = all_reports(wide)
+    reports = reports or all_reports(wide)
     headlines = build_headlines(reports)
     columns = []
     for key, (array_name, order) in DOCUMENT_ARRAYS.items():
@@ -204,7 +218,8 @@ def document_json(document: DataFrame) -> DataFrame:
 
 def metrics_document(spark: SparkSession, folder: str) -> DataFrame:
     """The dashboard's metrics document as one row of nested report arrays and metadata."""
-    return build_document(shared_wide_frame(spark, folder), folder)
+    wide = shared_wide_frame(spark, folder)
+    return build_document(wide, folder, written_reports(spark, wide))
 
 
 def refresh_reports(spark: SparkSession, t: SourceTables, output_root: str, source_path: str) -> DataFrame:
@@ -217,9 +232,9 @@ def refresh_reports(spark: SparkSession, t: SourceTables, output_root: str, sour
     """
     wide_path = storage.write_table(build_wide_frame(t), output_root, "wide_loan_frame")
     wide = spark.read.parquet(wide_path)
-    document = build_document(wide, source_path)
+    reports = written_reports(spark, wide)
+    document = build_document(wide, source_path, reports)
     storage.write_text_document(spark, document_json(document), output_root, "metrics_document")
-    reports = all_reports(wide)
     counts = [rep.agg(F.count(F.lit(1)).alias("rows")).select(F.lit(k).alias("report"), "rows")
               for k, rep in reports.items()]
     counts.append(wide.agg(F.count(F.lit(1)).alias("rows")).select(F.lit("meta").alias("report"), "rows"))
