@@ -19,7 +19,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from lendwise.plans.portfolio import build_allocation_inputs
+from lendwise.plans.portfolio import ALLOCATION_SEGMENTS_CTE, build_allocation_inputs
 from lendwise.plans.wide_frame import build_wide_frame
 from lendwise.sources.tables import SourceTables
 
@@ -46,3 +46,24 @@ def capital_allocation_plan(spark: SparkSession, folder: str) -> DataFrame:
     """Budget shares per grade, purpose and state that maximise expected margin."""
     inputs = build_allocation_inputs(build_wide_frame(SourceTables(spark, folder)))
     return allocate_budget(inputs)
+
+
+# DuckDB statement of the plan with the default parameters.
+CAPITAL_ALLOCATION_PLAN_SQL = ALLOCATION_SEGMENTS_CTE + """
+, inputs AS (SELECT *, avg_rate / 100.0 - default_share * (1.0 - recovery_rate) AS margin FROM g),
+budget AS (SELECT sum(funded_total)::DOUBLE AS b FROM inputs),
+capped AS (
+  SELECT i.*, least(i.funded_total * 1.5, budget.b * 0.05)::DOUBLE AS cap, budget.b
+  FROM inputs i, budget WHERE i.margin > 0 AND i.loans >= 30
+),
+ordered AS (
+  SELECT *, COALESCE(sum(cap) OVER (ORDER BY margin DESC, grade_code, purpose, state_code
+                                    ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING), 0.0) AS before
+  FROM capped
+)
+SELECT grade_code, purpose, state_code, loans, margin, cap,
+       greatest(0.0, least(cap, b - before)) AS allocation,
+       greatest(0.0, least(cap, b - before)) * margin AS expected_margin,
+       greatest(0.0, least(cap, b - before)) / b AS budget_share
+FROM ordered
+"""

@@ -195,7 +195,7 @@ SELECT loan_status, floor(performance_score * 10) / 10 AS band_low, count(*) AS
 FROM wide WHERE performance_score IS NOT NULL GROUP BY ALL
 """
 
-ALLOCATION_INPUTS_SQL = WIDE_FRAME_SQL + f"""
+ALLOCATION_SEGMENTS_CTE = WIDE_FRAME_SQL + f"""
 , g AS (
   SELECT grade_code, purpose, state_code, count(*) AS loans,
          COALESCE(sum(funded_amount), 0)::BIGINT AS funded_total, avg(int_rate)::DOUBLE AS avg_rate,
@@ -204,5 +204,8 @@ ALLOCATION_INPUTS_SQL = WIDE_FRAME_SQL + f"""
                        THEN sum(recoveries)::DOUBLE / sum(total_rec_prncp)::DOUBLE END, 0.0) AS recovery_rate
   FROM wide WHERE purpose IS NOT NULL AND state_code IS NOT NULL GROUP BY ALL
 )
+"""
+
+ALLOCATION_INPUTS_SQL = ALLOCATION_SEGMENTS_CTE + """
 SELECT *, avg_rate / 100.0 - default_share * (1.0 - recovery_rate) AS margin FROM g
 """

@@ -69,3 +69,11 @@ def stream_application_intake(spark: SparkSession, folder: str, output_root: str
     """Monthly applications and distinct borrowers, counted from the application extract as a stream."""
     return run_intake(spark, f"{folder.rstrip('/')}/application.parquet",
                       output_root or run_dir(spark, "streams"))
+
+
+# The final result of the stream once the whole extract has arrived, as a batch statement.
+STREAM_APPLICATION_INTAKE_SQL = """
+SELECT date_trunc('month', application_date)::DATE AS month_start, count(*) AS applications,
+       count(DISTINCT borrower_id) AS borrowers
+FROM application WHERE application_date > DATE '0001-01-01' GROUP BY 1
+"""

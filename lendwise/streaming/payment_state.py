@@ -53,3 +53,9 @@ def stream_payment_latest_state(spark: SparkSession, folder: str, output_root: s
     state = run_payment_state(spark, f"{folder.rstrip('/')}/payment_status.parquet",
                               output_root or run_dir(spark, "streams"))
     return state.select("loan_id", "last_pymnt_d", "total_pymnt", "out_prncp")
+
+
+# The final state table once the whole extract has arrived, as a batch statement.
+STREAM_PAYMENT_LATEST_STATE_SQL = """
+SELECT DISTINCT loan_id, last_pymnt_d, total_pymnt, out_prncp FROM payment_status
+"""

@@ -18,6 +18,7 @@ CASES = [
     (I.key_audit, I.KEY_AUDIT_SQL),
     (I.reference_audit, I.REFERENCE_AUDIT_SQL),
     (I.sub_grade_consistency, I.SUB_GRADE_CONSISTENCY_SQL),
+    (I.column_audit, I.COLUMN_AUDIT_SQL),
 ]
 
 

@@ -60,3 +60,11 @@ def test_payment_state_keeps_one_row_per_loan(spark, medium_dir, tmp_path):
     assert state.groupBy("loan_id").count().filter("count > 1").count() == 0
     again = payment_state.run_payment_state(spark, source, out, files_per_batch=1)
     assert sorted(map(tuple, again.collect()), key=repr) == sorted(map(tuple, state.collect()), key=repr)
+
+
+def test_stream_results_match_duckdb(spark, medium_dir, tmp_path):
+    from tests.conftest import assert_same_rows
+    assert_same_rows(intake.stream_application_intake(spark, medium_dir, str(tmp_path / "a")), medium_dir,
+                     intake.STREAM_APPLICATION_INTAKE_SQL)
+    assert_same_rows(payment_state.stream_payment_latest_state(spark, medium_dir, str(tmp_path / "p")),
+                     medium_dir, payment_state.STREAM_PAYMENT_LATEST_STATE_SQL)

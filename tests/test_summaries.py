@@ -6,6 +6,7 @@ import math
 
 import pytest
 
+from lendwise.plans import allocation as A
 from lendwise.plans import portfolio as P
 from lendwise.plans import source_summaries as S
 from lendwise.plans import views as V
@@ -22,6 +23,7 @@ CASES = [
     (P.recovery_by_grade, P.RECOVERY_BY_GRADE_SQL),
     (P.performance_score_distribution, P.PERFORMANCE_SCORE_DISTRIBUTION_SQL),
     (P.allocation_inputs, P.ALLOCATION_INPUTS_SQL),
+    (A.capital_allocation_plan, A.CAPITAL_ALLOCATION_PLAN_SQL),
     (V.loan_fact_view, V.LOAN_FACT_VIEW_SQL),
     (V.borrower_capacity_view, V.BORROWER_CAPACITY_SQL),
     (V.risk_by_term, V.RISK_BY_TERM_SQL),
