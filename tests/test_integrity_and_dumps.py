@@ -3,6 +3,8 @@
 from __future__ import annotations
 
 import pytest
+from hypothesis import given, settings
+from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
 from lendwise.plans import dump_jobs as D
@@ -195,3 +197,39 @@ def test_listing_coverage_accounts_for_every_application(spark, medium_dir):
     total = duck_rows(medium_dir, "SELECT count(*) FROM application")[1][0][0]
     assert sum(r.applications for r in rows) == total
     assert {r.outcome for r in rows} <= {"no_listing", "listing_found", "listing_missing"}
+
+
+def _render(value) -> str:
+    if value is None:
+        return "NULL"
+    if isinstance(value, int):
+        return str(value)
+    escaped = value.replace("\\", "\\\\").replace("'", "\\'").replace("\n", "\\n").replace("\t", "\\t")
+    return f"'{escaped}'"
+
+
+_PIECES = st.sampled_from(list("ab ;,()'\\\nñ東") + ["NULL", "),(", "');"])
+_TEXT = st.lists(_PIECES, max_size=8).map("".join)
+_ROWS = st.lists(st.tuples(st.integers(-2 ** 40, 2 ** 40), st.one_of(st.none(), st.integers(-9, 9)),
+                           st.one_of(st.none(), _TEXT)), min_size=1, max_size=40)
+
+
+@settings(max_examples=8, deadline=None)
+@given(rows=_ROWS, per_statement=st.integers(1, 7), break_every=st.integers(0, 3))
+def test_dump_text_round_trips(spark, rows, per_statement, break_every):
+    # Made-up listing rows rendered as dump text, some statements broken over two lines.
+    from lendwise.sources.dumps import parse_table
+    lines = ["-- made-up dump for the test", "LOCK TABLES `listing` WRITE;"]
+    for start in range(0, len(rows), per_statement):
+        chunk = [f"({','.join(_render(v) for v in row)})" for row in rows[start:start + per_statement]]
+        if break_every and len(chunk) > 1 and (start // per_statement) % break_every == 0:
+            head, tail = chunk[: len(chunk) // 2], chunk[len(chunk) // 2:]
+            lines.append("INSERT INTO `listing` VALUES " + ",".join(head) + ",")
+            lines.append(",".join(tail) + ";")
+        else:
+            lines.append("INSERT INTO `listing` VALUES " + ",".join(chunk) + ";")
+    lines.append("UNLOCK TABLES;")
+    frame = spark.createDataFrame([("listing_001.sql", i + 1, s) for i, s in enumerate(lines)],
+                                  "file_name string, line_no int, line string")
+    got = sorted((tuple(r) for r in parse_table(frame, "listing").collect()), key=repr)
+    assert got == sorted(rows, key=repr)
