@@ -58,3 +58,13 @@ def test_refresh_writes_one_utf8_document(spark, medium_dir, tmp_path):
     assert "\\u00" not in text
     first_again = H.risk_reports_refresh(spark, medium_dir, str(tmp_path)).collect()
     assert {r.report: r.rows for r in first_again} == counts
+
+
+def test_written_document_parses_back_to_the_same_structure(spark, medium_dir, tmp_path):
+    from pyspark.sql import functions as F
+    H.risk_reports_refresh(spark, medium_dir, str(tmp_path)).collect()
+    files = glob.glob(os.path.join(str(tmp_path), "metrics_document", "*", "part-*"))
+    document = H.build_document(spark.read.parquet(glob.glob(os.path.join(str(tmp_path), "wide_loan_frame", "*"))[0]),
+                                medium_dir)
+    parsed = spark.read.text(files[0]).select(F.from_json("value", document.schema).alias("d")).select("d.*")
+    assert parsed.first().asDict(recursive=True) == document.first().asDict(recursive=True)

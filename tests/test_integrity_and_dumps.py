@@ -233,3 +233,22 @@ def test_dump_text_round_trips(spark, rows, per_statement, break_every):
                                   "file_name string, line_no int, line string")
     got = sorted((tuple(r) for r in parse_table(frame, "listing").collect()), key=repr)
     assert got == sorted(rows, key=repr)
+
+
+def test_quarantine_table_holds_exactly_the_rejects(spark, medium_dir, tmp_path):
+    from lendwise.sources import storage
+    result = I.quarantine_bad_loans(spark, medium_dir, str(tmp_path))
+    stored = storage.read_table(spark, str(tmp_path), "loan_quarantine")
+    rejected = {r.loan_id for r in result.filter(F.col("reason").isNotNull()).collect()}
+    assert {r.loan_id for r in stored.collect()} == rejected
+    assert stored.filter(F.col("reason").isNull()).count() == 0
+
+
+def test_collapsed_tables_have_one_row_per_loan(spark, medium_dir, tmp_path):
+    from lendwise.schemas import LOAN_KEYED
+    from lendwise.sources import storage
+    I.collapse_loan_grain(spark, medium_dir, str(tmp_path)).collect()
+    for table in LOAN_KEYED:
+        stored = storage.read_table(spark, str(tmp_path), table)
+        assert stored.count() == stored.select("loan_id").distinct().count()
+        assert stored.columns == SourceTables(spark, medium_dir).table(table).columns
