@@ -288,7 +288,10 @@ def audit_warehouse_references(wh: W.Warehouse) -> DataFrame:
         keys = wh.read(parent)
         if dimension is not None:
             keys = keys.filter(F.col("dimension") == dimension)
-        orphans = child.join(F.broadcast(keys.select(F.col(key).alias("__v"))), "__v", "left_anti")
+        parent_keys = keys.select(F.col(key).alias("__v"))
+        # Code dimensions are bounded by their code lists; the calendar and locations are size-checked.
+        parent_keys = F.broadcast(parent_keys) if dimension is not None else broadcast_if_small(parent_keys)
+        orphans = child.join(parent_keys, "__v", "left_anti")
         label = parent if dimension is None else f"dim_{dimension}"
         frames.append(orphans.agg(F.count(F.lit(1)).alias("orphan_rows"),
                                   F.count_distinct("__v").alias("orphan_values")).select(
