@@ -80,7 +80,8 @@ def origination_features(t: SourceTables) -> DataFrame:
 def default_pipeline(reg_param: float = 0.01) -> Pipeline:
     imputed = [f"{c}_i" for c in NUMERIC_FEATURES]
     stages = [Imputer(inputCols=NUMERIC_FEATURES, outputCols=imputed, strategy="median")]
-    stages += [StringIndexer(inputCol=c, outputCol=f"{c}_ix", handleInvalid="keep") for c in CATEGORICAL_FEATURES]
+    stages.append(StringIndexer(inputCols=CATEGORICAL_FEATURES, outputCols=[f"{c}_ix" for c in CATEGORICAL_FEATURES],
+                                handleInvalid="keep"))
     stages.append(OneHotEncoder(inputCols=[f"{c}_ix" for c in CATEGORICAL_FEATURES],
                                 outputCols=[f"{c}_oh" for c in CATEGORICAL_FEATURES], handleInvalid="keep"))
     stages.append(VectorAssembler(inputCols=imputed + [f"{c}_oh" for c in CATEGORICAL_FEATURES],
