@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from lendwise.schemas import schema_of
 from lendwise.session import run_dir
 from lendwise.sources import storage
-from lendwise.sources.dumps import dump_tables, parse_table, statement_lines
+from lendwise.sources.dumps import dump_tables, parse_table, statement_tuples
 from lendwise.sources.tables import SourceTables
 
 # Tables that exist in the source only as dump text.
@@ -45,10 +45,10 @@ def restore_tables(spark: SparkSession, lines: DataFrame, output_root: str,
     missing = [t for t in manifest if t not in present]
     if missing:
         raise MissingDumpError(f"no dump file for: {', '.join(missing)}")
-    statements = statement_lines(lines)
+    tuples = statement_tuples(lines)
     frames = []
     for table in manifest:
-        path = storage.write_table(parse_table(lines, table, schema_of(table), statements), output_root, table)
+        path = storage.write_table(parse_table(lines, table, schema_of(table), tuples), output_root, table)
         frames.append(spark.read.parquet(path).agg(F.count(F.lit(1)).alias("rows")).select(
             F.lit(table).alias("table_name"), "rows"))
     return reduce(lambda a, b: a.unionByName(b), frames)
@@ -65,10 +65,11 @@ def listing_coverage(spark: SparkSession, folder: str) -> DataFrame:
     t = SourceTables(spark, folder)
     listings = parse_table(t.dump_lines, "listing").groupBy("listing_id").agg(
         F.max(F.coalesce(F.col("url"), F.lit("")) == "").alias("url_missing"))
-    rows = t.application.select("listing_id").join(listings, "listing_id", "left")
+    # Counted per listing first: many applications have none, and their NULLs would meet in one task.
+    rows = t.application.groupBy("listing_id").agg(F.count("*").alias("n")).join(listings, "listing_id", "left")
     found = F.col("url_missing").isNotNull()
     outcome = (F.when(F.col("listing_id").isNull(), F.lit("no_listing"))
                .when(found, F.lit("listing_found")).otherwise(F.lit("listing_missing")))
     return rows.groupBy(outcome.alias("outcome")).agg(
-        F.count(F.lit(1)).alias("applications"),
-        F.count_if(F.coalesce(F.col("url_missing"), F.lit(False))).alias("url_missing"))
+        F.sum("n").alias("applications"),
+        F.sum(F.when(F.coalesce(F.col("url_missing"), F.lit(False)), F.col("n")).otherwise(0)).alias("url_missing"))

@@ -3,21 +3,20 @@
 The text arrives one row per line (``file_name, line_no, line``). Parsing is
 all JVM-side: quote-aware regular expressions split a line into tuples and a
 tuple into values, and higher-order functions undo backslash escapes. A
-statement may continue on following lines; continuation lines are found by
-joining each line to the line before it, so no file is ever gathered into one
-task, however large it is.
+statement may run over any number of lines, and a tuple over several. Which
+statement a line belongs to is worked out per block of lines, then across the
+blocks of a file, then within each block, so no file is ever gathered into one
+task and the number of passes is the same for every file.
 """
 
 from __future__ import annotations
 
-from functools import reduce
-
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from lendwise.functions.dates import zero_date
 from lendwise.schemas import schema_of
-from lendwise.session import materialize
 
 # A single-quoted string with backslash escapes (unrolled, possessive: no
 # backtracking and no deep recursion on long strings).
@@ -25,9 +24,17 @@ QUOTED = r"'[^'\\]*+(?:\\.[^'\\]*+)*+'"
 NUMBER = r"-?[0-9]++(?:\.[0-9]++)?+(?:[eE][-+]?[0-9]++)?+"
 VALUE = rf"(?:{QUOTED}|NULL|{NUMBER})"
 TUPLE = rf"\(\s*+{VALUE}(?:\s*+,\s*+{VALUE})*+\s*+\)"
+# Text without the given characters outside quotes, and a whole tuple whatever its values are.
+_PLAIN = rf"(?:{QUOTED}|[^'()])*+"
+_TO_SEMICOLON = rf"^((?:{QUOTED}|[^';])*+)"
+# Matches follow on each other, so none begins inside quoted text.
+_ANY_TUPLE = rf"\G[^'(]*+(\({_PLAIN}\))"
 INSERT_HEAD = r"^\s*INSERT\s+INTO\s+`([^`]+)`\s+VALUES\s*"
 CREATE_HEAD = r"^\s*CREATE\s+TABLE\s+(?:IF\s+NOT\s+EXISTS\s+)?`([^`]+)`"
 
+# Lines are grouped in blocks of this many to find the statement each belongs to.
+_BLOCK_LINES = 10_000
+
 # Backslash escapes of the dump format and the characters they stand for.
 ESCAPES = {"0": "\u0000", "b": "\b", "n": "\n", "r": "\r", "t": "\t", "Z": "\u001a"}
 
@@ -56,68 +63,60 @@ def _body(line: F.Column) -> F.Column:
     return F.regexp_replace(line, INSERT_HEAD, "")
 
 
-def line_flags(lines: DataFrame) -> DataFrame:
-    """Per line, cheaply: the table it starts inserting into, whether it opens with a tuple,
-    and whether it ends its statement.
-
-    Quoted text never spans lines, so a statement line ends its statement
-    exactly when it ends with a closed tuple and ';'; inside quotes that
-    pattern could only end a line if the string ran on to the next line.
-    """
-    return lines.select(
-        "file_name", "line_no", _head(F.col("line")).alias("start_table"),
-        F.regexp_like(F.col("line"), F.lit(r"^\s*\(")).alias("opens"),
-        F.regexp_like(F.col("line"), F.lit(r"\)\s*;\s*$")).alias("ends"))
+def _statement_text(body: F.Column) -> F.Column:
+    """The part of a line before the first ';' outside quotes; a quote left open is an error."""
+    text = F.regexp_extract(body, _TO_SEMICOLON, 1)
+    broken = F.substring(body, F.length(text) + 1, F.lit(1)) == "'"
+    return F.when(broken, F.raise_error(F.concat(F.lit("quoted text doesn't end on its line: "), F.left(body, F.lit(200)))))\
+        .otherwise(text)
 
 
-def continuation_lines(lines: DataFrame, max_lines: int = 64) -> DataFrame:
-    """``(file_name, line_no, table)`` of lines that continue an unterminated INSERT statement.
+def line_states(lines: DataFrame) -> DataFrame:
+    """``(file_name, line_no, table, opened)`` of lines that continue an INSERT statement.
 
-    Each round joins the still-open lines to the next line of their file when
-    that line begins with a tuple; rounds stop when no statement is open, at
-    most ``max_lines`` rounds. Only the flags of open and candidate lines take
-    part, so the joins stay small whatever the size of the text. The flags are
-    cached while the rounds run; the result is written to the shared folder
-    and the cache released before returning.
+    ``opened`` is the line on which a tuple began that is still open where this line starts, else -1.
     """
-    spark = lines.sparkSession
-    flags = line_flags(lines).cache()
-    frontier = flags.filter(F.col("start_table").isNotNull() & ~F.col("ends")).select(
-        "file_name", "line_no", F.col("start_table").alias("table"))
-    candidates = flags.filter(F.col("start_table").isNull() & F.col("opens")).select(
-        "file_name", (F.col("line_no") - 1).alias("prev_no"), "line_no", "ends")
-    found = []
-    for _ in range(max_lines):
-        if frontier.isEmpty():
-            break
-        step = frontier.select("file_name", F.col("line_no").alias("prev_no"), "table").join(
-            candidates, ["file_name", "prev_no"]).select("file_name", "line_no", "table", "ends")
-        found.append(step.select("file_name", "line_no", "table"))
-        frontier = step.filter(~F.col("ends")).select("file_name", "line_no", "table")
-    try:
-        if not found:
-            return spark.createDataFrame([], "file_name string, line_no int, table string")
-        return materialize(spark, reduce(lambda a, b: a.unionByName(b), found), "dump_continuations")
-    finally:
-        flags.unpersist()
-
-
-def statement_lines(lines: DataFrame, max_lines: int = 64) -> DataFrame:
-    """Lines inside INSERT statements: ``(file_name, line_no, table, tuples)``.
-
-    Statement heads are found line by line; the few continuation lines are
-    matched to their statement by :func:`continuation_lines`. Tuples are
-    extracted once, only from statement lines.
+    body = _body(F.col("line"))
+    text = F.regexp_extract(body, _TO_SEMICOLON, 1)
+    head = _head(F.col("line"))
+    unquoted = F.regexp_replace(text, QUOTED, "")
+    parens, left_open = (F.regexp_like(unquoted, F.lit(p)) for p in (r"[()]", r"\([^()]*+$"))
+    flags = lines.select(
+        "file_name", "line_no", F.floor(F.col("line_no") / _BLOCK_LINES).alias("block"), head.isNotNull().alias("is_head"),
+        F.when(F.length(text) < F.length(body), F.lit("")).otherwise(head).alias("table"),
+        F.when(left_open, F.col("line_no").cast("long")).when(parens | head.isNotNull(), F.lit(-1)).alias("opened"))
+    carried = ("table", "opened")
+    last = [F.max(F.when(F.col(c).isNotNull(), F.struct("line_no", c)))[c].alias(f"{c}_last") for c in carried]
+    earlier = Window.partitionBy("file_name").orderBy("block").rowsBetween(Window.unboundedPreceding, -1)
+    blocks = flags.groupBy("file_name", "block").agg(*last).select(
+        "file_name", "block", *(F.last(f"{c}_last", True).over(earlier).alias(f"{c}_before") for c in carried))
+    within = Window.partitionBy("file_name", "block").orderBy("line_no").rowsBetween(Window.unboundedPreceding, -1)
+    state = flags.join(blocks, ["file_name", "block"]).select(
+        "file_name", "line_no", "is_head",
+        *(F.coalesce(F.last(c, True).over(within), F.col(f"{c}_before")).alias(c) for c in carried))
+    return state.where("not is_head and table != ''").select("file_name", "line_no", "table", "opened")
+
+
+def statement_tuples(lines: DataFrame) -> DataFrame:
+    """The text of every tuple of every INSERT statement: ``(table, tuple)``.
+
+    Text after a statement's ';' is not read. A tuple broken over lines is put together again.
     """
-    heads = lines.select("file_name", "line_no", _head(F.col("line")).alias("table"), "line").filter(
-        F.col("table").isNotNull()).select(
-        "file_name", "line_no", "table",
-        F.regexp_extract_all(_body(F.col("line")), F.lit(TUPLE), 0).alias("tuples"))
-    conts = continuation_lines(lines, max_lines)
-    candidate_text = lines.filter(_head(F.col("line")).isNull() & F.regexp_like(F.col("line"), F.lit(r"^\s*\(")))
-    cont_rows = candidate_text.join(conts, ["file_name", "line_no"]).select(
-        "file_name", "line_no", "table", F.regexp_extract_all(F.col("line"), F.lit(TUPLE), 0).alias("tuples"))
-    return heads.unionByName(cont_rows)
+    heads = lines.where(_head(F.col("line")).isNotNull()).select(
+        "file_name", "line_no", _head(F.col("line")).alias("table"), F.lit(-1).cast("long").alias("opened"),
+        _statement_text(_body(F.col("line"))).alias("text"))
+    others = lines.where(_head(F.col("line")).isNull()).join(line_states(lines), ["file_name", "line_no"]).select(
+        "file_name", "line_no", "table", "opened", _statement_text(F.col("line")).alias("text"))
+    rest = F.when(F.col("opened") >= 0, F.regexp_extract("text", rf"^({_PLAIN}\)?)", 1)).otherwise("")
+    parts = heads.unionByName(others).withColumn("rest", rest)
+    parts = parts.withColumn("text", F.substring(F.col("text"), F.length("rest") + 1, F.length("text")))
+    whole = parts.select("table", F.explode(F.regexp_extract_all("text", F.lit(_ANY_TUPLE), 1)).alias("tuple"))
+    begun = F.regexp_extract("text", rf"^(?:[^'(]*+\({_PLAIN}\))*+[^'(]*+(\({_PLAIN})$", 1)
+    pieces = parts.where("opened >= 0").select("file_name", "table", "opened", "line_no", F.col("rest").alias("piece")).union(
+        parts.select("file_name", "table", F.col("line_no").cast("long"), "line_no", begun).where(begun != ""))
+    joined = pieces.groupBy("file_name", "table", "opened").agg(
+        F.array_join(F.sort_array(F.collect_list(F.struct("line_no", "piece")))["piece"], " ").alias("tuple"))
+    return whole.union(joined.select("table", "tuple"))
 
 
 def dump_tables(lines: DataFrame) -> DataFrame:
@@ -135,24 +134,30 @@ def parse_values(tuple_text: F.Column) -> F.Column:
 
 
 def typed_value(token: F.Column, data_type: T.DataType) -> F.Column:
-    """A token as a value of ``data_type``: NULL, unescaped text, or a number."""
+    """A token as a value of ``data_type``: NULL, unescaped text, a number or a date; the zero date becomes its sentinel."""
     is_quoted = F.startswith(token, F.lit("'"))
     text = F.when(is_quoted, _unescape(token)).when(token != "NULL", token)
     if isinstance(data_type, T.StringType):
         return text
+    if isinstance(data_type, T.DateType):
+        return F.when(text == "0000-00-00", zero_date()).otherwise(text.try_cast(data_type))
     return text.try_cast(data_type)
 
 
 def parse_table(lines: DataFrame, table: str, schema: T.StructType | None = None,
-                statements: DataFrame | None = None) -> DataFrame:
+                tuples: DataFrame | None = None) -> DataFrame:
     """Typed rows of ``table`` from dump text: one row per tuple of its INSERT statements.
 
-    ``statements`` may pass the result of :func:`statement_lines` when several
-    tables are parsed from the same text.
+    ``tuples`` may pass the result of :func:`statement_tuples` when several
+    tables are parsed from the same text. A tuple that can't be read, or has
+    another number of values than the table has columns, fails the job.
     """
     schema = schema or schema_of(table)
-    stmts = (statements if statements is not None else statement_lines(lines)).filter(F.col("table") == table)
-    tuples = stmts.select(F.explode("tuples").alias("t")).select(parse_values(F.col("t")).alias("v"))
-    return tuples.select(*[
+    found = (tuples if tuples is not None else statement_tuples(lines)).filter(F.col("table") == table)
+    readable = F.regexp_like(F.col("tuple"), F.lit(rf"^{TUPLE}$"))
+    values = F.when(readable, parse_values(F.col("tuple")))
+    values = F.when(F.coalesce(F.size(values), F.lit(-1)) == len(schema.fields), values).otherwise(
+        F.raise_error(F.concat(F.lit(f"unreadable tuple of table {table}: "), F.left(F.col("tuple"), F.lit(200)))))
+    return found.select(values.alias("v")).select(*[
         typed_value(F.col("v")[i], field.dataType).alias(field.name) for i, field in enumerate(schema.fields)
     ])

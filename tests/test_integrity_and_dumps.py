@@ -252,3 +252,36 @@ def test_collapsed_tables_have_one_row_per_loan(spark, medium_dir, tmp_path):
         stored = storage.read_table(spark, str(tmp_path), table)
         assert stored.count() == stored.select("loan_id").distinct().count()
         assert stored.columns == SourceTables(spark, medium_dir).table(table).columns
+
+
+def test_statements_of_many_forms(spark):
+    # Made-up dump text: long statements, leading commas, a tuple broken twice, text after the semicolon.
+    from lendwise.sources.dumps import parse_table
+    long = ["INSERT INTO `listing` VALUES"] + [f"({i},NULL,'u;{i}')," for i in range(499)] + ["(499,NULL,'),(');"]
+    other = ["INSERT INTO `listing` VALUES (1000,1,'a')", ",(1001,NULL,", "'b'", ")", ",(1002,NULL,'c(');  -- (7,NULL,'no')",
+             "(8,NULL,'outside')", "INSERT INTO `listing` VALUES (1003,NULL,'d'); -- (9,NULL,'no')",
+             "INSERT INTO `borrower` VALUES (1,'x'),", "(2,'y');", "", "(3,'outside');"]
+    rows = [("a", i * 97 + 1, line) for i, line in enumerate(long)] + [("b", i + 1, line) for i, line in enumerate(other)]
+    lines = spark.createDataFrame(rows, "file_name string, line_no int, line string").repartition(7)
+    got = {r.listing_id: r.url for r in parse_table(lines, "listing").collect()}
+    assert got == {**{i: f"u;{i}" for i in range(499)}, 499: "),(", 1000: "a", 1001: "b", 1002: "c(", 1003: "d"}
+    assert sorted(r.borrower_id for r in parse_table(lines, "borrower").collect()) == [1, 2]
+
+
+@pytest.mark.parametrize("line", ["INSERT INTO `listing` VALUES (1,NULL,_binary 'a');",
+                                  "INSERT INTO `listing` VALUES (1,NULL);", "INSERT INTO `listing` VALUES (1,NULL,'open"])
+def test_an_unreadable_tuple_fails(spark, line):
+    from lendwise.sources.dumps import parse_table
+    lines = spark.createDataFrame([("a", 1, line)], "file_name string, line_no int, line string")
+    with pytest.raises(Exception, match="unreadable tuple|quoted text"):
+        parse_table(lines, "listing").collect()
+
+
+def test_dumped_zero_date_becomes_the_sentinel(spark):
+    # Made-up loan row.
+    from lendwise.sources.dumps import parse_table
+    from lendwise.schemas import schema_of
+    values = ["'0000-00-00'" if f.name == "decision_date" else "1" for f in schema_of("loan").fields]
+    lines = spark.createDataFrame([("a", 1, f"INSERT INTO `loan` VALUES ({','.join(values)});")],
+                                  "file_name string, line_no int, line string")
+    assert str(parse_table(lines, "loan").first().decision_date) == "0001-01-01"
