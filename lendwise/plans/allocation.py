@@ -8,8 +8,8 @@ The allocation is the linear program
 whose optimum is greedy: fill segments in order of expected margin per dollar
 until the budget runs out. A segment's cap is its historical funded volume
 grown by ``headroom`` and limited to ``max_share`` of the budget, so no single
-segment takes the book. Only segments with positive margin and at least
-``min_loans`` loans qualify. The segment table has at most one row per
+segment takes the book. Every segment is listed; one without a positive margin
+gets nothing. The segment table has at most one row per
 (grade, purpose, state) code combination, so the running total is a small
 ordered window.
 """
@@ -25,14 +25,13 @@ from lendwise.sources.tables import SourceTables
 
 
 def allocate_budget(inputs: DataFrame, budget: F.Column | None = None, headroom: float = 0.5,
-                    max_share: float = 0.05, min_loans: int = 30) -> DataFrame:
+                    max_share: float = 0.05) -> DataFrame:
     """Greedy optimal allocation of ``budget`` (default: the historical funded total) over segments."""
     if budget is None:
         budget = inputs.agg(F.sum("funded_total").cast("double")).scalar()
-    eligible = inputs.filter((F.col("margin") > 0) & (F.col("loans") >= min_loans))
-    capped = eligible.withColumn(
-        "cap", F.least(F.col("funded_total") * (1.0 + headroom), budget * max_share).cast("double"))
-    order = Window.orderBy(F.col("margin").desc(), "grade_code", "purpose", "state_code")
+    cap = F.least(F.col("funded_total") * (1.0 + headroom), budget * max_share).cast("double")
+    capped = inputs.withColumn("cap", F.when((F.col("margin") > 0) & cap.isNotNull(), cap).otherwise(0.0))
+    order = Window.orderBy(F.col("margin").desc_nulls_last(), "grade_code", "purpose", "state_code")
     before = F.coalesce(F.sum("cap").over(order.rowsBetween(Window.unboundedPreceding, -1)), F.lit(0.0))
     allocated = capped.withColumn("allocation", F.greatest(F.lit(0.0), F.least(F.col("cap"), budget - before)))
     return allocated.select(
@@ -53,11 +52,12 @@ CAPITAL_ALLOCATION_PLAN_SQL = ALLOCATION_SEGMENTS_CTE + """
 , inputs AS (SELECT *, avg_rate / 100.0 - default_share * (1.0 - recovery_rate) AS margin FROM g),
 budget AS (SELECT sum(funded_total)::DOUBLE AS b FROM inputs),
 capped AS (
-  SELECT i.*, least(i.funded_total * 1.5, budget.b * 0.05)::DOUBLE AS cap, budget.b
-  FROM inputs i, budget WHERE i.margin > 0 AND i.loans >= 30
+  SELECT i.*, CASE WHEN i.margin > 0 THEN coalesce(least(i.funded_total * 1.5, budget.b * 0.05)::DOUBLE, 0)
+                   ELSE 0 END AS cap, budget.b
+  FROM inputs i, budget
 ),
 ordered AS (
-  SELECT *, COALESCE(sum(cap) OVER (ORDER BY margin DESC, grade_code, purpose, state_code
+  SELECT *, COALESCE(sum(cap) OVER (ORDER BY margin DESC NULLS LAST, grade_code, purpose, state_code
                                     ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING), 0.0) AS before
   FROM capped
 )
