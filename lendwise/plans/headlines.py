@@ -13,7 +13,6 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from lendwise.functions.labels import HOME_LABELS, NO_HOME_LABEL, STATE_LABELS, label_of
 from lendwise.functions.numbers import relative_change
 from lendwise.plans import risk_reports as R
 from lendwise.plans.wide_frame import build_wide_frame
@@ -21,32 +20,28 @@ from lendwise.session import in_parallel, materialize, run_dir
 from lendwise.sources import storage
 from lendwise.sources.tables import SourceTables
 
-# Headline sentences of the dashboard (Spanish, like its labels), and the
-# fixed sentence of each report when its rows are too few.
+# One sentence per report with the figures a reader acts on, and what to say when there are too few rows.
 HEADLINE_TEXT = {
-    "q1": ("El monto medio aprobado pasó de USD %s en %d a USD %s en %d (%s); la tasa media varió %s "
-           "y la participación de grados D-G cambió %s."),
-    "q1_thin": "Sin datos suficientes para la serie temporal.",
-    "q2": ("El segmento con mayor monto medio (USD %s) reúne hogares %s de %s con ingresos %s y antigüedad "
-           "laboral '%s'; su índice de pago es %s y su grado, %s."),
-    "q2_thin": "Sin registros con buen desempeño para perfilar.",
-    "q3": "'%s' tiene la mora más alta (%s) y '%s' la menor tasa de castigo (%s).",
-    "q3_thin": "Sin propósitos con volumen suficiente.",
-    "q4": ("La mora va de %s en el tramo %s a %s en el tramo %s (relación deuda-ingreso desde %s%%), "
-           "con saldo revolvente medio de USD %sk."),
-    "q4_thin": "No hay datos de DTI suficientes.",
-    "q5": ("%s tiene la menor mora (%s, recuperación %s), mientras que %s concentra la mayor (%s)."),
-    "q5_thin": "No hay volumen suficiente por estado.",
+    "q1": "%d to %d: mean loan %s, mean interest rate %s, share of high-risk grades %s.",
+    "q1_thin": "Fewer than two years of loans: no trend.",
+    "q2": "Largest loans paid back well: USD %s on average, grade %s, state %s, home %s.",
+    "q2_thin": "No loans paid back well enough to rank segments.",
+    "q3": "Late payment by purpose: highest for %s (%s). Charge-offs: lowest for %s (%s).",
+    "q3_thin": "No purpose has enough loans to compare.",
+    "q4": "Late payment by debt-to-income band: %s at %s %% (highest), %s at %s %% (lowest).",
+    "q4_thin": "No loans with a usable debt-to-income ratio.",
+    "q5": "Default rate by state: highest in %s (%s), lowest in %s (%s, with %s recovered).",
+    "q5_thin": "No state has enough volume to compare.",
 }
 
 
 def _pct(c: Column) -> Column:
-    """Signed percentage with one decimal, e.g. '+12.3%'; 'n/d' when missing."""
-    return F.coalesce(F.format_string("%+.1f%%", F.round(c * 100, 1)), F.lit("n/d"))
+    """Signed percentage with one decimal, e.g. '+12.3%'; 'unknown' when missing."""
+    return F.coalesce(F.format_string("%+.1f%%", F.round(c * 100, 1)), F.lit("unknown"))
 
 
 def _share(c: Column) -> Column:
-    return F.coalesce(F.format_string("%.1f%%", F.round(c * 100, 1)), F.lit("n/d"))
+    return F.coalesce(F.format_string("%.1f%%", F.round(c * 100, 1)), F.lit("unknown"))
 
 
 def _money(c: Column) -> Column:
@@ -91,20 +86,14 @@ def _headline_row(report: str, agg: DataFrame, sentence: Column) -> DataFrame:
 
 def build_headlines(reports: dict[str, DataFrame]) -> DataFrame:
     """One headline sentence per report, from its rounded rows."""
-    q1 = trend_change(reports["q1"]).join(
-        reports["q1"].select(F.col("year").alias("first_year"), F.col("avg_funded").alias("ff")), "first_year"
-    ).join(reports["q1"].select(F.col("year").alias("last_year"), F.col("avg_funded").alias("lf")), "last_year")
-    s1 = F.format_string(HEADLINE_TEXT["q1"], _money(F.col("ff")), F.col("first_year"), _money(F.col("lf")),
-                         F.col("last_year"), _pct(F.col("funded_change")), _pct(F.col("rate_change")),
-                         _pct(F.col("risk_share_change")))
+    q1 = trend_change(reports["q1"])
+    s1 = F.format_string(HEADLINE_TEXT["q1"], "first_year", "last_year", _pct(F.col("funded_change")),
+                         _pct(F.col("rate_change")), _pct(F.col("risk_share_change")))
 
     q2 = _positions(reports["q2"], [F.col("avg_funded").desc(), F.col("state_code"), F.col("grade_code")]) \
         .agg(F.count(F.lit(1)).alias("n"), F.min_by(F.struct("*"), F.col("pos")).alias("x"))
-    s2 = F.format_string(HEADLINE_TEXT["q2"], _money(F.col("x.avg_funded")),
-                         label_of(F.col("x.home_ownership"), HOME_LABELS, NO_HOME_LABEL),
-                         label_of(F.col("x.state_code"), STATE_LABELS, "Sin dato"),
-                         F.col("x.income_bracket"), F.col("x.emp_length"),
-                         F.format_number(F.col("x.perf_index"), 2), F.col("x.grade_code"))
+    s2 = F.format_string(HEADLINE_TEXT["q2"], _money(F.col("x.avg_funded")), "x.grade_code", "x.state_code",
+                         "x.home_ownership")
 
     q3 = _positions(reports["q3"], [F.col("loans").desc(), F.col("purpose")]).agg(
         F.count(F.lit(1)).alias("n"), _first_of("delinquency_rate", lowest=False).alias("w"),
@@ -115,16 +104,14 @@ def build_headlines(reports: dict[str, DataFrame]) -> DataFrame:
     q4 = _positions(reports["q4"], [F.col("bucket_low")]).agg(
         F.count(F.lit(1)).alias("n"), _first_of("delinquency_rate", lowest=False).alias("p"),
         _first_of("delinquency_rate", lowest=True).alias("b"))
-    s4 = F.format_string(HEADLINE_TEXT["q4"], _share(F.col("b.delinquency_rate")), F.col("b.bucket"),
-                         _share(F.col("p.delinquency_rate")), F.col("p.bucket"),
-                         F.col("p.bucket_low").cast("string"), _money(F.col("p.avg_revol_bal")))
+    s4 = F.format_string(HEADLINE_TEXT["q4"], _share(F.col("p.delinquency_rate")), "p.bucket",
+                         _share(F.col("b.delinquency_rate")), "b.bucket")
 
     q5 = _positions(reports["q5"], [F.col("state_code")]).agg(
         F.count(F.lit(1)).alias("n"), _first_of("default_rate", lowest=True).alias("b"),
         _first_of("default_rate", lowest=False).alias("w"))
-    s5 = F.format_string(HEADLINE_TEXT["q5"], label_of(F.col("b.state_code"), STATE_LABELS, "Sin dato"),
-                         _share(F.col("b.default_rate")), _share(F.col("b.recovery_rate")),
-                         label_of(F.col("w.state_code"), STATE_LABELS, "Sin dato"), _share(F.col("w.default_rate")))
+    s5 = F.format_string(HEADLINE_TEXT["q5"], "w.state_code", _share(F.col("w.default_rate")), "b.state_code",
+                         _share(F.col("b.default_rate")), _share(F.col("b.recovery_rate")))
 
     rows = [_headline_row("q1", q1, s1), _headline_row("q2", q2, s2), _headline_row("q3", q3, s3),
             _headline_row("q4", q4, s4), _headline_row("q5", q5, s5)]
@@ -184,16 +171,6 @@ def _report_array(report: DataFrame, order: list[Column]) -> Column:
     return F.coalesce(dropped.scalar(), F.array().cast(dropped.schema["a"].dataType))
 
 
-def _with_display_labels(key: str, report: DataFrame) -> DataFrame:
-    """Add the dashboard's display names next to the codes (state names, home ownership labels)."""
-    if key == "q2":
-        report = report.withColumn("state", label_of(F.col("state_code"), STATE_LABELS, "Sin dato")).withColumn(
-            "home", label_of(F.col("home_ownership"), HOME_LABELS, NO_HOME_LABEL))
-    if key == "q5":
-        report = report.withColumn("state", label_of(F.col("state_code"), STATE_LABELS, "Sin dato"))
-    return report
-
-
 def build_document(wide: DataFrame, source_path: str,
                    reports: dict[str, DataFrame] | None = None) -> DataFrame:
     """One row: ``q1``..``q5`` (array and headline each) and ``meta`` (records, source_path)."""
@@ -203,7 +180,7 @@ def build_document(wide: DataFrame, source_path: str,
     columns = []
     for key, (array_name, order) in DOCUMENT_ARRAYS.items():
         insight = headlines.filter(F.col("report") == key).select("headline").scalar()
-        rows = _with_display_labels(key, reports[key])
+        rows = reports[key]
         columns.append(F.struct(_report_array(rows, _order(order)).alias(array_name),
                                 insight.alias("insight")).alias(key))
     records = wide.agg(F.count(F.lit(1))).scalar()

@@ -27,8 +27,16 @@ def test_headlines_quote_the_rounded_rows(spark, medium_dir):
     rows = {r.report: r.headline for r in H.report_headlines(spark, medium_dir).collect()}
     purposes = R.risk_by_purpose_report(spark, medium_dir).collect()
     worst = max(purposes, key=lambda r: r.delinquency_rate)
-    assert f"'{worst.purpose}'" in rows["q3"]
-    assert f"{round(worst.delinquency_rate * 100, 1):.1f}%" in rows["q3"]
+    share = lambda x: f"{round(x * 100, 1):.1f}%"
+    assert f"highest for {worst.purpose} ({share(worst.delinquency_rate)})" in rows["q3"]
+    trend = H.trend_headline(spark, medium_dir).first()
+    assert rows["q1"].startswith(f"{trend.first_year} to {trend.last_year}: mean loan {trend.funded_change * 100:+.1f}%")
+    segments = R.best_segments_report(spark, medium_dir).collect()
+    assert not segments or f"USD {max(r.avg_funded for r in segments):,.0f} on average" in rows["q2"]
+    bands = R.risk_by_dti_report(spark, medium_dir).collect()
+    assert f"band: {share(max(r.delinquency_rate for r in bands))} at " in rows["q4"]
+    states = R.risk_by_state_report(spark, medium_dir).collect()
+    assert share(max(r.default_rate for r in states)) in rows["q5"] and share(min(r.default_rate for r in states)) in rows["q5"]
 
 
 def test_document_shape(spark, medium_dir):
