@@ -31,8 +31,9 @@ SIMILAR_PERCENT = 75
 _WIDESPREAD_SHARE = 1000
 # Tiny sets: linked ones differ in one shingle at most.
 _TINY = 5
-# Cells of the count sketch that each set carries.
-_CELLS = 128
+# Each set carries two count sketches: a fine one of bytes, and a coarse one of half bytes for blockwise use.
+_CELLS = 512
+_COARSE_CELLS = 256
 # Members of one index entry are compared in blocks of about this many.
 _BLOCK = 2048
 
@@ -46,10 +47,11 @@ def near_copy_groups(spark: SparkSession, documents: DataFrame) -> DataFrame:
     null text or one without words has no shingles and stays alone.
     """
     texts = documents.select("doc_id", "text")
-    sets = materialize(spark, texts.mapInArrow(_describe, "doc_id long, n_shingles long, node long, cells binary"),
+    sets = materialize(spark, texts.mapInArrow(_describe, "doc_id long, n_shingles long, node long, cells binary, coarse binary"),
                        "shingle-sets")
     nodes = sets.where("node is not null").groupBy("node").agg(
-        F.min("doc_id").alias("doc_id"), F.first("n_shingles").alias("size"), F.first("cells").alias("cells"))
+        F.min("doc_id").alias("doc_id"), F.first("n_shingles").alias("size"), F.first("cells").alias("cells"),
+        F.first("coarse").alias("coarse"))
     nodes = materialize(spark, nodes, "distinct-sets")
     met = materialize(spark, _meetings(spark, texts, sets.count()), "meetings")
     first = _links(spark, texts, nodes, _plausible(met.select("a", "b").distinct(), nodes))
@@ -86,13 +88,14 @@ def _describe(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         for sets in shingle_sets(batch.column("text"), SHINGLE_WORDS):
             n = len(sets.sizes)
-            nodes, cells = _fingerprints(sets), _count_cells(sets)
+            nodes, cells, coarse = _fingerprints(sets), _count_cells(sets, _CELLS, 255), _count_cells(sets, _COARSE_CELLS, 15)
+            coarse = coarse[:, ::2] | coarse[:, 1::2] << 4
             yield pa.RecordBatch.from_arrays([
                 batch.column("doc_id").slice(sets.first_row, n),
                 pa.array(sets.sizes, pa.int64()),
                 pa.array(nodes.view(np.int64), mask=sets.sizes == 0),
-                pa.array([row.tobytes() for row in cells], pa.binary()),
-            ], ["doc_id", "n_shingles", "node", "cells"])
+                *(pa.array([row.tobytes() for row in part], pa.binary()) for part in (cells, coarse)),
+            ], ["doc_id", "n_shingles", "node", "cells", "coarse"])
 
 
 def _fingerprints(sets: ShingleSets) -> np.ndarray:
@@ -102,12 +105,12 @@ def _fingerprints(sets: ShingleSets) -> np.ndarray:
     return mix(sums[sets.bounds[1:]] - sums[sets.bounds[:-1]] + sets.sizes.astype(np.uint64))
 
 
-def _count_cells(sets: ShingleSets) -> np.ndarray:
-    """Shingles per cell of a hash table, up to 255: sets differ in at least as many shingles as their cells do."""
+def _count_cells(sets: ShingleSets, cells: int, most: int) -> np.ndarray:
+    """Shingles per cell of a hash table, up to ``most``: sets differ in at least as many shingles as their cells do."""
     n = len(sets.sizes)
     text = np.repeat(np.arange(n), sets.sizes)
-    cell = (sets.hashes & np.uint64(_CELLS - 1)).astype(np.int64)
-    return np.minimum(np.bincount(text * _CELLS + cell, minlength=n * _CELLS), 255).astype(np.uint8).reshape(n, _CELLS)
+    cell = (sets.hashes & np.uint64(cells - 1)).astype(np.int64)
+    return np.minimum(np.bincount(text * cells + cell, minlength=n * cells), most).astype(np.uint8).reshape(n, cells)
 
 
 def _widespread(texts: DataFrame, n_texts: int) -> np.ndarray:
@@ -306,11 +309,11 @@ def _unsettled(spark: SparkSession, met: DataFrame, nodes: DataFrame, found: Dat
              .withColumn("own", own).withColumn("other", F.explode(F.sequence(F.lit(0).cast("long"), F.col("blocks") - 1)))
              .select("entry", F.least("own", "other").alias("i"), F.greatest("own", "other").alias("j"),
                      F.col("own"), "node", "component")
-             .join(nodes.select("node", "size", "cells"), "node"))
+             .join(nodes.select("node", "size", "coarse"), "node"))
     pairs = (cells.repartition("entry", "i", "j").sortWithinPartitions("entry", "i", "j")
-             .select("entry", "i", "j", "own", "node", "component", "size", "cells")
+             .select("entry", "i", "j", "own", "node", "component", "size", "coarse")
              .mapInArrow(_compare_blocks, "a long, b long"))
-    return pairs.distinct()
+    return _plausible(pairs.distinct(), nodes)
 
 
 def _compare_blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -334,8 +337,9 @@ def _compare_block(block: pa.Table) -> Iterator[pa.RecordBatch]:
     if len(node) < 2 or (component == component[0]).all():
         return
     crossed = block.column("i")[0].as_py() != block.column("j")[0].as_py()
-    cells = np.frombuffer(b"".join(block.column("cells").to_pylist()), np.uint8).reshape(-1, _CELLS).astype(np.int16)
-    step = max(1, (8 << 20) // (_CELLS * 2 * len(node)))
+    packed = np.frombuffer(b"".join(block.column("coarse").to_pylist()), np.uint8).reshape(len(node), -1)
+    cells = np.hstack([packed & 15, packed >> 4]).astype(np.int8)
+    step = max(1, (8 << 20) // (_COARSE_CELLS * len(node)))
     for low in range(0, len(node), step):
         rows = slice(low, low + step)
         open_ = (component[rows, None] != component) & (node[rows, None] < node)
