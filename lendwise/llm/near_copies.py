@@ -36,6 +36,10 @@ _CELLS = 512
 _COARSE_CELLS = 256
 # Members of one index entry are compared in blocks of about this many.
 _BLOCK = 2048
+# A set's entries are dealt into this many parts; it remembers the smallest entry of each.
+_PARTS = 8
+_NO_ENTRY = (1 << 63) - 1
+_PAIRS_AT_ONCE = 1 << 15
 
 
 def near_copy_groups(spark: SparkSession, documents: DataFrame) -> DataFrame:
@@ -296,22 +300,32 @@ def _links(spark: SparkSession, texts: DataFrame, nodes: DataFrame, pairs: DataF
 
 
 def _unsettled(spark: SparkSession, met: DataFrame, nodes: DataFrame, found: DataFrame) -> DataFrame:
-    """Pairs under one entry that the first comparison left open and that could join two components."""
+    """Pairs under one entry that the first comparison left open and that could join two components.
+
+    Similar sets meet under many entries. Each set carries the smallest of its
+    entries in a few parts; where two sets agree on one, larger entries leave the
+    pair to it. The smallest entry that they share always names it.
+    """
     members = met.select("entry", F.col("b").alias("node")).union(met.select("entry", "a").distinct())
     members = members.join(found, "node", "left").select("entry", "node", F.coalesce("component", "node").alias("component"))
     members = materialize(spark, members, "members")
     mixed = members.groupBy("entry").agg(
         F.count("*").alias("n"), F.min("node").alias("lead"),
         F.min("component").alias("low"), F.max("component").alias("high")).where("n > 2 and low != high")
+    mixed = materialize(spark, mixed, "mixed-entries")
+    part = F.pmod("entry", F.lit(_PARTS))
+    smallest = members.join(mixed.select("entry", "lead"), "entry").where("node != lead").groupBy("node").agg(
+        F.array(*[F.coalesce(F.min(F.when(part == i, F.col("entry"))), F.lit(_NO_ENTRY)) for i in range(_PARTS)]).alias("smallest"))
+    sketches = nodes.select("node", "size", "coarse").join(smallest, "node")
     blocks = F.ceil(F.col("n") / _BLOCK).cast("long")
     own = F.pmod(F.xxhash64("node"), F.col("blocks"))
     cells = (members.join(mixed.select("entry", "lead", blocks.alias("blocks")), "entry").where("node != lead")
              .withColumn("own", own).withColumn("other", F.explode(F.sequence(F.lit(0).cast("long"), F.col("blocks") - 1)))
              .select("entry", F.least("own", "other").alias("i"), F.greatest("own", "other").alias("j"),
                      F.col("own"), "node", "component")
-             .join(nodes.select("node", "size", "coarse"), "node"))
+             .join(sketches, "node"))
     pairs = (cells.repartition("entry", "i", "j").sortWithinPartitions("entry", "i", "j")
-             .select("entry", "i", "j", "own", "node", "component", "size", "coarse")
+             .select("entry", "i", "j", "own", "node", "component", "size", "coarse", "smallest")
              .mapInArrow(_compare_blocks, "a long, b long"))
     return _plausible(pairs.distinct(), nodes)
 
@@ -336,17 +350,23 @@ def _compare_block(block: pa.Table) -> Iterator[pa.RecordBatch]:
     node, component, size, own = (block.column(c).to_numpy() for c in ("node", "component", "size", "own"))
     if len(node) < 2 or (component == component[0]).all():
         return
+    entry = block.column("entry")[0].as_py()
     crossed = block.column("i")[0].as_py() != block.column("j")[0].as_py()
+    smallest = np.stack(block.column("smallest").to_numpy())
     packed = np.frombuffer(b"".join(block.column("coarse").to_pylist()), np.uint8).reshape(len(node), -1)
     cells = np.hstack([packed & 15, packed >> 4]).astype(np.int8)
-    step = max(1, (8 << 20) // (_COARSE_CELLS * len(node)))
+    step = max(1, (4 << 20) // len(node))
     for low in range(0, len(node), step):
         rows = slice(low, low + step)
         open_ = (component[rows, None] != component) & (node[rows, None] < node)
         if crossed:
             open_ &= own[rows, None] != own
-        if open_.any():
-            apart = np.abs(cells[rows, None] - cells).sum(axis=2, dtype=np.int32)
-            a, b = np.nonzero(open_ & _may_link(size[rows, None], size, apart))
-            if len(a):
-                yield pa.RecordBatch.from_arrays([pa.array(node[rows][a]), pa.array(node[b])], ["a", "b"])
+        for part in smallest.T:
+            open_ &= (part[rows, None] != part) | (part >= entry)
+        a, b = np.nonzero(open_)
+        for start in range(0, len(a), _PAIRS_AT_ONCE):
+            one, two = a[start:start + _PAIRS_AT_ONCE] + low, b[start:start + _PAIRS_AT_ONCE]
+            apart = np.abs(cells[one] - cells[two]).sum(axis=1, dtype=np.int32)
+            near = _may_link(size[one], size[two], apart)
+            if near.any():
+                yield pa.RecordBatch.from_arrays([pa.array(node[one[near]]), pa.array(node[two[near]])], ["a", "b"])
