@@ -19,7 +19,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from lendwise.plans.portfolio import ALLOCATION_SEGMENTS_CTE, build_allocation_inputs
+from lendwise.plans.portfolio import ALLOCATION_COLUMNS, ALLOCATION_SEGMENTS_CTE, build_allocation_inputs
 from lendwise.plans.wide_frame import build_wide_frame
 from lendwise.sources.tables import SourceTables
 
@@ -43,7 +43,7 @@ def allocate_budget(inputs: DataFrame, budget: F.Column | None = None, headroom:
 
 def capital_allocation_plan(spark: SparkSession, folder: str) -> DataFrame:
     """Budget shares per grade, purpose and state that maximise expected margin."""
-    inputs = build_allocation_inputs(build_wide_frame(SourceTables(spark, folder)))
+    inputs = build_allocation_inputs(build_wide_frame(SourceTables(spark, folder), *ALLOCATION_COLUMNS))
     return allocate_budget(inputs)
 
 

@@ -74,7 +74,7 @@ def trend_change(trend: DataFrame) -> DataFrame:
 
 def trend_headline(spark: SparkSession, folder: str) -> DataFrame:
     """Change in mean amount, mean rate and high-risk share from the first to the last trend year."""
-    return trend_change(R.yearly_trend(build_wide_frame(SourceTables(spark, folder))))
+    return trend_change(R.yearly_trend(build_wide_frame(SourceTables(spark, folder), *R.TREND_COLUMNS)))
 
 
 def _headline_row(report: str, agg: DataFrame, sentence: Column) -> DataFrame:

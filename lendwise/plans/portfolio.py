@@ -17,6 +17,10 @@ from lendwise.plans.wide_frame import WIDE_FRAME_SQL, build_wide_frame, wide_loa
 from lendwise.sources.tables import SourceTables
 
 
+ALLOCATION_COLUMNS = ("grade_code", "purpose", "state_code", "funded_amount", "int_rate", "loan_status",
+                      "recoveries", "total_rec_prncp")
+
+
 def _risky() -> F.Column:
     return L.in_class(F.col("loan_status"), L.RISKY_STATUSES)
 
@@ -25,8 +29,8 @@ def _default() -> F.Column:
     return L.in_class(F.col("loan_status"), L.DEFAULT_STATUSES)
 
 
-def _wide(spark: SparkSession, folder: str) -> DataFrame:
-    return build_wide_frame(SourceTables(spark, folder))
+def _wide(spark: SparkSession, folder: str, *columns: str) -> DataFrame:
+    return build_wide_frame(SourceTables(spark, folder), *columns)
 
 
 def wide_loan_frame(spark: SparkSession, folder: str) -> DataFrame:
@@ -36,7 +40,8 @@ def wide_loan_frame(spark: SparkSession, folder: str) -> DataFrame:
 
 def income_bracket_summary(spark: SparkSession, folder: str) -> DataFrame:
     """Loans, mean funded amount, risky share and mean payment index per income bracket."""
-    return _wide(spark, folder).groupBy("income_bracket").agg(
+    wide = _wide(spark, folder, "income_bracket", "funded_amount", "loan_status", "performance_score")
+    return wide.groupBy("income_bracket").agg(
         F.count(F.lit(1)).alias("loans"),
         F.avg("funded_amount").alias("avg_funded"),
         share(_risky()).alias("risky_share"),
@@ -46,7 +51,8 @@ def income_bracket_summary(spark: SparkSession, folder: str) -> DataFrame:
 
 def risk_by_employment_length(spark: SparkSession, folder: str) -> DataFrame:
     """Loans, mean funded amount and risky share by employment length."""
-    return _wide(spark, folder).filter(F.col("emp_length").isNotNull()).groupBy("emp_length").agg(
+    wide = _wide(spark, folder, "emp_length", "funded_amount", "loan_status")
+    return wide.filter(F.col("emp_length").isNotNull()).groupBy("emp_length").agg(
         F.count(F.lit(1)).alias("loans"),
         F.avg("funded_amount").alias("avg_funded"),
         share(_risky()).alias("risky_share"),
@@ -55,7 +61,8 @@ def risk_by_employment_length(spark: SparkSession, folder: str) -> DataFrame:
 
 def risk_by_home_ownership(spark: SparkSession, folder: str) -> DataFrame:
     """Loans, mean funded amount, mean income and risky share by home ownership."""
-    return _wide(spark, folder).filter(F.col("home_ownership").isNotNull()).groupBy("home_ownership").agg(
+    wide = _wide(spark, folder, "home_ownership", "funded_amount", "annual_inc", "loan_status")
+    return wide.filter(F.col("home_ownership").isNotNull()).groupBy("home_ownership").agg(
         F.count(F.lit(1)).alias("loans"),
         F.avg("funded_amount").alias("avg_funded"),
         mean("annual_inc").alias("avg_income"),
@@ -65,7 +72,8 @@ def risk_by_home_ownership(spark: SparkSession, folder: str) -> DataFrame:
 
 def status_mix_by_vintage(spark: SparkSession, folder: str) -> DataFrame:
     """Loans per application year and status, with the status's share of the year."""
-    counts = _wide(spark, folder).filter(F.col("year").isNotNull()).groupBy("year", "loan_status").agg(
+    wide = _wide(spark, folder, "year", "loan_status")
+    counts = wide.filter(F.col("year").isNotNull()).groupBy("year", "loan_status").agg(
         F.count(F.lit(1)).alias("loans"))
     per_year = Window.partitionBy("year")
     return counts.select(
@@ -76,7 +84,8 @@ def status_mix_by_vintage(spark: SparkSession, folder: str) -> DataFrame:
 
 def vintage_grade_summary(spark: SparkSession, folder: str) -> DataFrame:
     """Loans, mean rate, default share and risky share per application year and grade."""
-    return _wide(spark, folder).filter(F.col("year").isNotNull()).groupBy("year", "grade_code").agg(
+    wide = _wide(spark, folder, "year", "grade_code", "int_rate", "loan_status")
+    return wide.filter(F.col("year").isNotNull()).groupBy("year", "grade_code").agg(
         F.count(F.lit(1)).alias("loans"),
         mean("int_rate").alias("avg_rate"),
         share(_default()).alias("default_share"),
@@ -86,7 +95,8 @@ def vintage_grade_summary(spark: SparkSession, folder: str) -> DataFrame:
 
 def recovery_by_grade(spark: SparkSession, folder: str) -> DataFrame:
     """Recoveries, principal received and recovery rate of charged-off loans per grade."""
-    agg = _wide(spark, folder).filter(F.col("loan_status") == "Charged Off").groupBy("grade_code").agg(
+    wide = _wide(spark, folder, "grade_code", "loan_status", "recoveries", "total_rec_prncp")
+    agg = wide.filter(F.col("loan_status") == "Charged Off").groupBy("grade_code").agg(
         F.count(F.lit(1)).alias("loans"),
         F.coalesce(F.sum("recoveries"), F.lit(0)).alias("recoveries"),
         F.coalesce(F.sum("total_rec_prncp"), F.lit(0)).alias("principal_received"),
@@ -101,7 +111,8 @@ def recovery_by_grade(spark: SparkSession, folder: str) -> DataFrame:
 
 def performance_score_distribution(spark: SparkSession, folder: str) -> DataFrame:
     """Loans and mean residual balance per loan status and payment-index band of 0.1."""
-    rows = _wide(spark, folder).filter(F.col("performance_score").isNotNull())
+    wide = _wide(spark, folder, "loan_status", "performance_score", "residual_balance_ratio")
+    rows = wide.filter(F.col("performance_score").isNotNull())
     band = (F.floor(F.col("performance_score") * 10) / 10).cast("double")
     return rows.groupBy("loan_status", band.alias("band_low")).agg(
         F.count(F.lit(1)).alias("loans"),
@@ -132,7 +143,7 @@ def build_allocation_inputs(wide: DataFrame) -> DataFrame:
 
 def allocation_inputs(spark: SparkSession, folder: str) -> DataFrame:
     """Inputs of a capital-allocation model per grade, purpose and state."""
-    return build_allocation_inputs(_wide(spark, folder))
+    return build_allocation_inputs(_wide(spark, folder, *ALLOCATION_COLUMNS))
 
 
 def approx_income_quantiles_by_grade(spark: SparkSession, folder: str, accuracy: int = 10000) -> DataFrame:
@@ -142,7 +153,7 @@ def approx_income_quantiles_by_grade(spark: SparkSession, folder: str, accuracy:
     so a big grade never needs its incomes in one place; rank error is about
     ``n / accuracy``.
     """
-    rows = _wide(spark, folder).filter(F.col("annual_inc").isNotNull())
+    rows = _wide(spark, folder, "grade_code", "annual_inc").filter(F.col("annual_inc").isNotNull())
     qs = F.percentile_approx(F.col("annual_inc").cast("double"), [0.5, 0.9], accuracy)
     return rows.groupBy("grade_code").agg(F.count(F.lit(1)).alias("loans"), qs.alias("q")).select(
         "grade_code", "loans", F.col("q")[0].alias("p50"), F.col("q")[1].alias("p90"))

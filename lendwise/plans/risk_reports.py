@@ -20,6 +20,7 @@ from lendwise.sources.tables import SourceTables
 
 # Report parameters: year window of the trend, minimum group sizes and cut-offs.
 TREND_YEARS = (2010, 2020)
+TREND_COLUMNS = ("year", "funded_amount", "int_rate", "grade_code")
 GOOD_SCORE = 0.85
 SEGMENT_MIN_LOANS = 15
 SEGMENT_TOP = 8
@@ -151,27 +152,31 @@ def risk_by_state(wide: DataFrame) -> DataFrame:
 
 def yearly_trend_report(spark: SparkSession, folder: str) -> DataFrame:
     """Yearly trend of mean funded amount, mean rate and high-risk share, 2010-2020."""
-    return yearly_trend(build_wide_frame(SourceTables(spark, folder)))
+    return yearly_trend(build_wide_frame(SourceTables(spark, folder), *TREND_COLUMNS))
 
 
 def best_segments_report(spark: SparkSession, folder: str) -> DataFrame:
     """Top eight borrower segments by mean funded amount among well-performing loans."""
-    return best_segments(build_wide_frame(SourceTables(spark, folder)))
+    return best_segments(build_wide_frame(
+        SourceTables(spark, folder), "loan_status", "performance_score", "funded_amount", "annual_inc",
+        "income_bracket", "emp_length", "state_code", "grade_code", "home_ownership"))
 
 
 def risk_by_purpose_report(spark: SparkSession, folder: str) -> DataFrame:
     """Delinquency and charge-off rates for the ten purposes with the most loans."""
-    return risk_by_purpose(build_wide_frame(SourceTables(spark, folder)))
+    return risk_by_purpose(build_wide_frame(SourceTables(spark, folder), "purpose", "loan_status"))
 
 
 def risk_by_dti_report(spark: SparkSession, folder: str) -> DataFrame:
     """Credit usage and delinquency by debt-to-income band."""
-    return risk_by_dti(build_wide_frame(SourceTables(spark, folder)))
+    return risk_by_dti(build_wide_frame(
+        SourceTables(spark, folder), "dti", "open_acc", "revol_bal", "loan_status"))
 
 
 def risk_by_state_report(spark: SparkSession, folder: str) -> DataFrame:
     """States with the largest funded volume and highest default rates."""
-    return risk_by_state(build_wide_frame(SourceTables(spark, folder)))
+    return risk_by_state(build_wide_frame(
+        SourceTables(spark, folder), "state_code", "funded_amount", "loan_status", "recoveries", "total_rec_prncp"))
 
 
 # -- DuckDB statements of the same reports -------------------------------------

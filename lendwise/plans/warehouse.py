@@ -354,49 +354,63 @@ def accepted_loans(t: SourceTables) -> DataFrame:
     return one_row_per_key(t.loan, "loan_id").filter(is_valid_or_null(F.col("decision_date")))
 
 
-def build_fact_originations(wh: Warehouse, t: SourceTables) -> DataFrame:
-    """One row per accepted loan with a valid-dated application: dimension keys and origination measures."""
-    terms = one_row_per_key(t.loan_terms, "loan_id")
-    loans = accepted_loans(t).join(terms, "loan_id", "left")
-    apps = t.application.filter(is_valid_date(F.col("application_date")))
-    emp = t.employment.select("application_id", "emp_length_id", "home_ownership_id")
-    addr = address_codes(t).withColumn("__has_addr", F.lit(True))
+def build_fact_originations(wh: Warehouse, t: SourceTables, *columns: str) -> DataFrame:
+    """One row per accepted loan with a valid-dated application: dimension keys and origination measures.
+
+    Gives all columns of the fact, or those named; only the tables and key maps
+    that a named column needs are joined.
+    """
+    columns = columns or _columns("fact_originations")
+
+    def wants(*names: str) -> bool:
+        return not set(names).isdisjoint(columns)
+
+    rows = accepted_loans(t)
+    if wants(*t.loan_terms.drop("loan_id").columns):
+        rows = rows.join(one_row_per_key(t.loan_terms, "loan_id"), "loan_id", "left")
+    rows = rows.join(t.application.filter(is_valid_date(F.col("application_date"))), "application_id")
     credit = t.credit_history.drop("earliest_cr_line", "last_credit_pull_d", "mths_since_last_record")
-    app_side = (apps.join(t.applicant_financials, "application_id", "left")
-                .join(credit, "application_id", "left")
-                .join(emp, "application_id", "left")
-                .join(addr, "application_id", "left"))
-    rows = loans.join(app_side, "application_id", "inner")
-    rows = _key_maps_for(wh, t, rows, [
-        ("purpose", "purpose_id"), ("application_type", "application_type_id"),
-        ("verification_status", "verification_status_id"), ("policy_code", "policy_code_id"),
-        ("disbursement_method", "disbursement_method_id"), ("grade", "grade_id"), ("term", "term_id"),
-        ("home_ownership", "home_ownership_id"),
-    ])
-    sub_grades = t.codes("sub_grade").select(F.col("code_id").alias("sub_grade_id"),
-                                             F.col("code").alias("sub_grade_code"))
-    sub_map = F.broadcast(sub_grades.join(wh.read("dim_sub_grade"), "sub_grade_code")
-                          .select("sub_grade_id", "sub_grade_key"))
-    emp_texts = t.codes("emp_length").select(F.col("code_id").alias("emp_length_id"),
+    for satellite in (t.applicant_financials, credit):
+        if wants(*satellite.drop("application_id").columns):
+            rows = rows.join(satellite, "application_id", "left")
+    if wants("home_ownership_key", "employment_length_key"):
+        rows = rows.join(t.employment.select("application_id", "emp_length_id", "home_ownership_id"),
+                         "application_id", "left")
+    if wants("location_key"):
+        location = broadcast_if_small(wh.read("dim_location")).select(
+            F.col("location_key"), F.col("state_code").alias("__ls"), F.col("zip3").alias("__lz"))
+        rows = rows.join(address_codes(t).withColumn("__has_addr", F.lit(True)), "application_id", "left").join(
+            location, F.col("__has_addr") & F.col("state_code").eqNullSafe(F.col("__ls"))
+            & F.col("zip3").eqNullSafe(F.col("__lz")), "left")
+    coded = ("purpose", "application_type", "verification_status", "policy_code", "disbursement_method", "grade",
+             "term", "home_ownership")
+    coded = [(name, f"{name}_id") for name in coded if wants(f"{name}_key")]
+    if coded:
+        rows = _key_maps_for(wh, t, rows, coded)
+    if wants("sub_grade_key"):
+        codes = t.codes("sub_grade").select(F.col("code_id").alias("sub_grade_id"),
+                                            F.col("code").alias("sub_grade_code"))
+        rows = rows.join(broadcast_if_small(codes.join(wh.read("dim_sub_grade"), "sub_grade_code")
+                                            .select("sub_grade_id", "sub_grade_key")), "sub_grade_id", "left")
+    if wants("employment_length_key"):
+        codes = t.codes("emp_length").select(F.col("code_id").alias("emp_length_id"),
                                              F.col("code").alias("original_text"))
-    emp_map = F.broadcast(emp_texts.join(wh.read("dim_employment_length"), "original_text")
-                          .select("emp_length_id", "employment_length_key"))
-    location = broadcast_if_small(wh.read("dim_location")).select(
-        F.col("location_key"), F.col("state_code").alias("__ls"), F.col("zip3").alias("__lz"))
-    rows = (rows.join(sub_map, "sub_grade_id", "left").join(emp_map, "emp_length_id", "left")
-            .join(location, F.col("__has_addr") & F.col("state_code").eqNullSafe(F.col("__ls"))
-                  & F.col("zip3").eqNullSafe(F.col("__lz")), "left"))
+        rows = rows.join(broadcast_if_small(codes.join(wh.read("dim_employment_length"), "original_text")
+                                            .select("emp_length_id", "employment_length_key")), "emp_length_id", "left")
     rows = rows.withColumn("application_date_id", date_key(F.col("application_date"))).withColumn(
         "decision_date_id", date_key(F.col("decision_date")))
-    return rows.select(*_columns("fact_originations"))
+    return rows.select(*columns)
 
 
-def build_fact_performance(wh: Warehouse, t: SourceTables) -> DataFrame:
+def build_fact_performance(wh: Warehouse, t: SourceTables, *columns: str) -> DataFrame:
     """Latest payment, settlement and hardship state per accepted loan, with dimension keys.
 
     A satellite row with a zero date is ignored as a whole (its filter runs
-    before the left join), so all of its columns come out NULL.
+    before the left join), so all of its columns come out NULL. Gives all columns
+    of the fact, or those named; key maps of other columns are not joined, and
+    Spark then drops the joins to satellites that nothing reads.
     """
+    columns = columns or _columns("fact_performance_snapshot")
     pay = one_row_per_key(t.payment_status, "loan_id").filter(
         is_valid_or_null(F.col("last_pymnt_d")) & is_valid_or_null(F.col("next_pymnt_d")))
     settle = one_row_per_key(t.settlement_case, "loan_id").filter(is_valid_or_null(F.col("settlement_date")))
@@ -405,11 +419,8 @@ def build_fact_performance(wh: Warehouse, t: SourceTables) -> DataFrame:
         & is_valid_or_null(F.col("payment_plan_start_date")))
     rows = (accepted_loans(t).select("loan_id", "loan_status_id")
             .join(pay, "loan_id", "left").join(settle, "loan_id", "left").join(hard, "loan_id", "left"))
-    rows = _key_maps_for(wh, t, rows, [
-        ("loan_status", "loan_status_id"), ("settlement_status", "settlement_status_id"),
-        ("hardship_type", "hardship_type_id"), ("hardship_status", "hardship_status_id"),
-        ("hardship_loan_status", "hardship_loan_status_id"),
-    ])
+    coded = ("loan_status", "settlement_status", "hardship_type", "hardship_status", "hardship_loan_status")
+    rows = _key_maps_for(wh, t, rows, [(name, f"{name}_id") for name in coded if f"{name}_key" in columns])
     dates = {
         "last_payment_date_id": "last_pymnt_d", "next_payment_date_id": "next_pymnt_d",
         "settlement_date_id": "settlement_date", "hardship_start_date_id": "hardship_start_date",
@@ -417,7 +428,7 @@ def build_fact_performance(wh: Warehouse, t: SourceTables) -> DataFrame:
     }
     for out, src in dates.items():
         rows = rows.withColumn(out, date_key(F.col(src)))
-    return rows.select(*_columns("fact_performance_snapshot"))
+    return rows.select(*columns)
 
 
 # -- loads ----------------------------------------------------------------------------

@@ -156,25 +156,28 @@ def _facts(spark: SparkSession, folder: str):
 def monthly_origination_volume(spark: SparkSession, folder: str) -> DataFrame:
     """Monthly origination volume by decision month, from the originations fact and the calendar."""
     wh, t = _facts(spark, folder)
-    return monthly_volume(W.build_fact_originations(wh, t), wh.read("dim_date"))
+    return monthly_volume(
+        W.build_fact_originations(wh, t, "decision_date_id", "funded_amount", "int_rate"), wh.read("dim_date"))
 
 
 def warehouse_yearly_averages(spark: SparkSession, folder: str) -> DataFrame:
     """Mean funded amount and rate by decision year, from the originations fact."""
     wh, t = _facts(spark, folder)
-    return yearly_averages(W.build_fact_originations(wh, t))
+    return yearly_averages(W.build_fact_originations(wh, t, "decision_date_id", "funded_amount", "int_rate"))
 
 
 def warehouse_delinquency_by_purpose(spark: SparkSession, folder: str) -> DataFrame:
     """Delinquency share by purpose under the warehouse rule, from both facts."""
     wh, t = _facts(spark, folder)
-    return delinquency_by_purpose(W.build_fact_originations(wh, t), W.build_fact_performance(wh, t), wh)
+    return delinquency_by_purpose(W.build_fact_originations(wh, t, "loan_id", "purpose_key"),
+                                  W.build_fact_performance(wh, t, "loan_id", "loan_status_key"), wh)
 
 
 def outstanding_principal_by_status(spark: SparkSession, folder: str) -> DataFrame:
     """Outstanding principal and payments received per loan status, from the performance fact."""
     wh, t = _facts(spark, folder)
-    return outstanding_by_status(W.build_fact_performance(wh, t), wh)
+    return outstanding_by_status(
+        W.build_fact_performance(wh, t, "loan_status_key", "out_prncp", "total_pymnt"), wh)
 
 
 # -- DuckDB statements (keys stated as codes, since their numbering is open) ------------------

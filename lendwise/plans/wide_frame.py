@@ -1,10 +1,9 @@
 """The wide loan frame: one analytic row per loan, the shared input of the risk reports.
 
 Joins are grouped by key so that each exchange is reused: the loan-keyed
-tables (loan, terms, payment state) meet on ``loan_id``; the application and
-its one-to-one satellites meet on ``application_id``; the two halves then meet
-once on ``application_id``. Code lists are broadcast, so decoding adds no
-shuffle.
+tables (loan, terms, payment state) meet on ``loan_id``; the result is dealt
+anew once, on ``application_id``, to meet the application and its one-to-one
+satellites. Code lists are broadcast, so decoding adds no shuffle.
 """
 
 from __future__ import annotations
@@ -20,40 +19,63 @@ from lendwise.operators.grain import one_row_per_key
 from lendwise.sources.tables import SourceTables
 
 
-def loan_side(t: SourceTables) -> DataFrame:
-    """Distinct loans with their terms and payment state (left joins on loan_id)."""
-    loan = one_row_per_key(
-        t.loan.select("loan_id", "application_id", "loan_status_id", "grade_id"), "loan_id")
-    terms = one_row_per_key(t.loan_terms.select("loan_id", "funded_amount", "int_rate"), "loan_id")
-    pay = one_row_per_key(
-        t.payment_status.select("loan_id", "total_pymnt", "total_rec_prncp", "recoveries", "out_prncp"),
-        "loan_id")
-    return loan.join(terms, "loan_id", "left").join(pay, "loan_id", "left")
-
-
-def application_side(t: SourceTables) -> DataFrame:
-    """Applications with their one-to-one satellites (left joins on application_id).
-
-    Marker columns record whether each satellite row exists, because a missing
-    row leaves some labels NULL instead of taking their default.
-    """
-    app = t.application.select("application_id", "application_date", "purpose_id")
-    fin = t.applicant_financials.select("application_id", "annual_inc", "dti")
-    emp = t.employment.select("application_id", "emp_length_id", "home_ownership_id",
-                              F.lit(True).alias("__has_emp"))
-    addr = t.application_address.select("application_id", "state_id", F.lit(True).alias("__has_addr"))
-    credit = t.credit_history.select("application_id", "open_acc", "revol_bal")
-    return (
-        app.withColumn("__has_app", F.lit(True))
-        .join(fin, "application_id", "left")
-        .join(emp, "application_id", "left")
-        .join(addr, "application_id", "left")
-        .join(credit, "application_id", "left")
-    )
-
-
-def build_wide_frame(t: SourceTables) -> DataFrame:
-    """One row per distinct loan, with exact (decimal) measures.
+# Tables joined to the loan, in order: join key, and the columns each wide column takes from them.
+# A marker column of a table records whether its row exists, because a missing row leaves some
+# labels NULL instead of taking their default.
+_JOINED = {
+    "loan_terms": ("loan_id", {
+        "funded_amount": ["funded_amount"], "int_rate": ["int_rate"],
+        "performance_score": ["funded_amount"], "residual_balance_ratio": ["funded_amount"]}),
+    "payment_status": ("loan_id", {
+        "total_pymnt": ["total_pymnt"], "total_rec_prncp": ["total_rec_prncp"], "recoveries": ["recoveries"],
+        "out_prncp": ["out_prncp"], "performance_score": ["total_pymnt"], "residual_balance_ratio": ["out_prncp"]}),
+    "application": ("application_id", {"purpose": ["purpose_id"], "year": ["application_date"]}),
+    "applicant_financials": ("application_id", {
+        "annual_inc": ["annual_inc"], "dti": ["dti"], "income_bracket": ["annual_inc"]}),
+    "employment": ("application_id", {"emp_length": ["emp_length_id"], "home_ownership": ["home_ownership_id"]}),
+    "application_address": ("application_id", {"state_code": ["state_id"]}),
+    "credit_history": ("application_id", {"open_acc": ["open_acc"], "revol_bal": ["revol_bal"]}),
+}
+
+# Wide columns decoded from a code list: the list and the id column.
+_DECODED = {
+    "loan_status": ("loan_status", "loan_status_id"), "grade_code": ("grade", "grade_id"),
+    "purpose": ("purpose", "purpose_id"), "emp_length": ("emp_length", "emp_length_id"),
+    "home_ownership": ("home_ownership", "home_ownership_id"), "state_code": ("state", "state_id"),
+}
+
+
+def _expressions() -> dict[str, F.Column]:
+    """Every wide column over the joined and decoded rows."""
+    def label(name: str, default: str, table: str | None = None) -> F.Column:
+        known = F.coalesce(f"__{name}", F.lit(default))
+        return F.when(F.col(f"__has_{table}"), known) if table else known
+
+    state = F.nullif(F.col("__state_code"), F.lit("Unspecified"))
+    return {
+        "loan_id": F.col("loan_id"),
+        "loan_status": label("loan_status", L.UNKNOWN_STATUS),
+        "grade_code": label("grade_code", L.UNKNOWN_GRADE),
+        "purpose": label("purpose", L.UNKNOWN_PURPOSE, "application"),
+        "emp_length": label("emp_length", L.UNKNOWN_EMP_LENGTH, "employment"),
+        "home_ownership": label("home_ownership", L.UNKNOWN_HOME, "employment"),
+        "state_code": F.when(F.col("__has_application_address"), F.coalesce(state, F.lit(L.UNKNOWN_STATE))),
+        "year": F.year(F.when(is_valid_date(F.col("application_date")), F.col("application_date"))),
+        "funded_amount": F.col("funded_amount"), "int_rate": F.col("int_rate"),
+        "annual_inc": F.col("annual_inc"), "dti": F.col("dti"),
+        "open_acc": F.col("open_acc").cast("int"), "revol_bal": F.col("revol_bal"),
+        "total_pymnt": F.col("total_pymnt"), "total_rec_prncp": F.col("total_rec_prncp"),
+        "recoveries": F.col("recoveries"), "out_prncp": F.col("out_prncp"),
+        "income_bracket": L.income_bracket(F.col("annual_inc")),
+        "performance_score": safe_ratio(F.col("total_pymnt"), F.col("funded_amount")),
+        "residual_balance_ratio": safe_ratio(F.col("out_prncp"), F.col("funded_amount")),
+    }
+
+
+def build_wide_frame(t: SourceTables, *columns: str) -> DataFrame:
+    """One row per distinct loan, with exact (decimal) measures; all columns, or those named.
+
+    Only tables and code lists that a named column needs are joined.
 
     Columns: loan_id, loan_status, grade_code, purpose, emp_length,
     home_ownership, state_code, year, funded_amount, int_rate, annual_inc, dti,
@@ -64,35 +86,16 @@ def build_wide_frame(t: SourceTables) -> DataFrame:
     'other', employment 'Sin dato', home 'UNSPECIFIED', state 'NA'); purpose,
     employment, home and state stay NULL when their source row is missing.
     """
-    joined = loan_side(t).join(application_side(t), "application_id", "left")
-    decoded = decode_many(joined, t, [
-        ("loan_status", "loan_status_id", "__status"),
-        ("grade", "grade_id", "__grade"),
-        ("purpose", "purpose_id", "__purpose"),
-        ("emp_length", "emp_length_id", "__emp_length"),
-        ("home_ownership", "home_ownership_id", "__home"),
-        ("state", "state_id", "__state"),
-    ])
-    has_app = F.col("__has_app").isNotNull()
-    has_emp = F.col("__has_emp").isNotNull()
-    has_addr = F.col("__has_addr").isNotNull()
-    state = F.when(F.col("__state") == "Unspecified", F.lit(L.UNKNOWN_STATE)).otherwise(F.col("__state"))
-    return decoded.select(
-        "loan_id",
-        F.coalesce("__status", F.lit(L.UNKNOWN_STATUS)).alias("loan_status"),
-        F.coalesce("__grade", F.lit(L.UNKNOWN_GRADE)).alias("grade_code"),
-        F.when(has_app, F.coalesce("__purpose", F.lit(L.UNKNOWN_PURPOSE))).alias("purpose"),
-        F.when(has_emp, F.coalesce("__emp_length", F.lit(L.UNKNOWN_EMP_LENGTH))).alias("emp_length"),
-        F.when(has_emp, F.coalesce("__home", F.lit(L.UNKNOWN_HOME))).alias("home_ownership"),
-        F.when(has_addr, F.coalesce(state, F.lit(L.UNKNOWN_STATE))).alias("state_code"),
-        F.year(F.when(is_valid_date(F.col("application_date")), F.col("application_date"))).alias("year"),
-        "funded_amount", "int_rate", "annual_inc", "dti",
-        F.col("open_acc").cast("int").alias("open_acc"), "revol_bal",
-        "total_pymnt", "total_rec_prncp", "recoveries", "out_prncp",
-        L.income_bracket(F.col("annual_inc")).alias("income_bracket"),
-        safe_ratio(F.col("total_pymnt"), F.col("funded_amount")).alias("performance_score"),
-        safe_ratio(F.col("out_prncp"), F.col("funded_amount")).alias("residual_balance_ratio"),
-    )
+    expressions = _expressions()
+    columns = columns or tuple(expressions)
+    rows = one_row_per_key(t.loan.select("loan_id", "application_id", "loan_status_id", "grade_id"), "loan_id")
+    for table, (key, uses) in _JOINED.items():
+        needed = sorted({source for c in columns for source in uses.get(c, [])})
+        if needed:
+            side = t.table(table).select(key, *needed, F.lit(True).alias(f"__has_{table}"))
+            rows = rows.join(one_row_per_key(side, key) if key == "loan_id" else side, key, "left")
+    rows = decode_many(rows, t, [(*_DECODED[c], f"__{c}") for c in columns if c in _DECODED])
+    return rows.select(*[expressions[c].alias(c) for c in columns])
 
 
 def wide_loan_frame(t: SourceTables) -> DataFrame:

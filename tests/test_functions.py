@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import datetime
+import os
 from decimal import Decimal
 from fractions import Fraction
 
@@ -136,3 +137,28 @@ def test_hot_keys_are_pre_aggregated_before_their_shuffle(spark, medium_dir):
     # The placeholder borrower and the dominant purpose are summed map-side first.
     assert "partial_sum" in plan and "partial_count" in plan
     assert "partial_count" in purpose_plan
+
+
+def _tables_read(frame) -> set[str]:
+    return {os.path.basename(path).removesuffix(".parquet") for path in frame.inputFiles()}
+
+
+def test_reports_read_only_the_tables_they_need(spark, medium_dir):
+    purposes = R.risk_by_purpose_report(spark, medium_dir)
+    assert _tables_read(purposes) == {"loan", "application", "code_catalog"}
+    t = SourceTables(spark, medium_dir)
+    fact = W.build_fact_originations(W.ephemeral_warehouse(spark, t), t, "decision_date_id", "funded_amount", "int_rate")
+    assert _tables_read(fact) == {"loan", "application", "loan_terms"}
+
+
+def test_named_columns_equal_those_of_the_whole_frame(spark, small_dir):
+    def rows(frame, *names):
+        return sorted(map(tuple, frame.select("loan_id", *names).collect()), key=repr)
+
+    t = SourceTables(spark, small_dir)
+    wide = build_wide_frame(t)
+    for names in (["state_code", "income_bracket"], ["year", "residual_balance_ratio"], ["emp_length", "open_acc"]):
+        assert rows(build_wide_frame(t, "loan_id", *names), *names) == rows(wide, *names)
+    wh = W.ephemeral_warehouse(spark, t)
+    names = ["purpose_key", "int_rate"]
+    assert rows(W.build_fact_originations(wh, t, "loan_id", *names), *names) == rows(W.build_fact_originations(wh, t), *names)
