@@ -55,7 +55,7 @@ def odd_dir() -> str:
 def duck_rows(folder: str, sql: str) -> tuple[list[str], list[tuple]]:
     """Run ``sql`` in DuckDB with each source table registered as a view."""
     con = duckdb.connect()
-    for name in SOURCE_TABLES:
+    for name in [*SOURCE_TABLES, "payment_history"]:
         path = os.path.join(folder, f"{name}.parquet")
         if os.path.exists(path):
             con.execute(f"CREATE VIEW {name} AS SELECT * FROM read_parquet('{path}')")
