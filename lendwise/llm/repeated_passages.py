@@ -4,7 +4,9 @@ Of every 41 neighbouring ten-word windows the one with the smallest hash is
 chosen, so each passage of 50 words holds a chosen place, the same one in every
 copy. Suffixes that start at places with a shared window are sorted by the words
 that follow; neighbours in that order are compared, and the match is extended
-left and right.
+left and right. Where a window starts more than two suffixes, two with a long match
+need not be neighbours: there, all passages of 50 words around the window are
+hashed too, and each is looked up among those of all documents.
 """
 
 from __future__ import annotations
@@ -16,7 +18,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from lendwise.llm.words import split_words, text_chunks, window_hashes
+from lendwise.llm.words import mix, split_words, text_chunks, window_hashes
 from lendwise.session import materialize
 
 PASSAGE_WORDS = 50
@@ -24,6 +26,7 @@ WINDOW_WORDS = 10
 _REACH = PASSAGE_WORDS - WINDOW_WORDS + 1
 
 _SUFFIX = "anchor long, doc_id long, place long, before binary, after binary"
+_CROWDED_SUFFIX = f"{_SUFFIX}, crowded boolean"
 _MATCH = "doc_id long, first_word long, last_word long, twin_id long, edge boolean"
 _ORDER = ("anchor", "after", "doc_id", "place")
 
@@ -48,11 +51,7 @@ def cut_repeated_passages(spark: SparkSession, documents: DataFrame) -> DataFram
     All rows and columns come back, with a shorter ``text`` where it was cut.
     """
     suffixes = _suffixes(spark, documents)
-    first = suffixes.groupBy("anchor").agg(F.min(F.struct("doc_id", "place", "before", "after")).alias("first"))
-    pairs = suffixes.join(first, "anchor").where("doc_id != first.doc_id")
-    with_first = pairs.select("doc_id", "place", "before", "after", F.col("first.doc_id").alias("twin_id"),
-                              F.col("first.before").alias("twin_before"), F.col("first.after").alias("twin_after"))
-    matches = with_first.mapInArrow(_compare_pairs, _MATCH).union(_matches(spark, suffixes)).where("twin_id < doc_id")
+    matches = _matches(spark, suffixes).union(_held_passages(suffixes)).where("twin_id < doc_id")
     cuts = _merge_overlaps(matches).groupBy("doc_id").agg(
         F.sort_array(F.collect_list(F.struct("first_word", "last_word"))).alias("_cuts"))
     cuts = materialize(spark, cuts, "passage-cuts")
@@ -87,11 +86,12 @@ def _suffixes(spark: SparkSession, documents: DataFrame) -> DataFrame:
     """Suffixes at chosen places whose window other documents have too, with the words around each place."""
     texts = documents.select("doc_id", "text").where("doc_id is not null")
     anchors = materialize(spark, texts.mapInArrow(_anchors, "anchor long, doc_id long, place int"), "anchors")
-    shared = anchors.groupBy("anchor").agg(F.min("doc_id").alias("low"), F.max("doc_id").alias("high"))
-    wanted = anchors.join(shared.where("low != high").select("anchor"), "anchor", "left_semi")
-    wanted = wanted.groupBy("doc_id").agg(F.collect_set("place").alias("places"))
+    shared = anchors.groupBy("anchor").agg(F.min("doc_id").alias("low"), F.max("doc_id").alias("high"),
+                                           (F.count("*") > 2).alias("crowded"))
+    wanted = anchors.join(shared.where("low != high").select("anchor", "crowded"), "anchor")
+    wanted = wanted.groupBy("doc_id").agg(F.collect_set(F.struct("place", "crowded")).alias("places"))
     # Documents without a shared window drop out here, before their texts are read again.
-    found = texts.join(materialize(spark, wanted, "shared-places"), "doc_id").mapInArrow(_contexts, _SUFFIX)
+    found = texts.join(materialize(spark, wanted, "shared-places"), "doc_id").mapInArrow(_contexts, _CROWDED_SUFFIX)
     return materialize(spark, found, "suffixes")
 
 
@@ -115,7 +115,8 @@ def _contexts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             words = split_words(chunk)
             places = batch.column("places").slice(chunk.first_row, len(chunk))
             text = np.repeat(np.arange(len(chunk)), places.value_lengths().to_numpy())
-            place = places.flatten().to_numpy().astype(np.int64)
+            places = places.flatten()
+            place = places.field("place").to_numpy().astype(np.int64)
             ids = batch.column("doc_id").to_numpy()[chunk.first_row + text]
             low, high = words.bounds[text][:, None], words.bounds[text + 1][:, None]
             short = np.append((words.hashes >> np.uint64(32)).astype(np.uint32) | np.uint32(1), np.uint32(0))
@@ -125,8 +126,39 @@ def _contexts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             yield pa.RecordBatch.from_arrays(
                 [pa.array(window_hashes(words.hashes, WINDOW_WORDS)[at[:, 0]].view(np.int64) if len(at) else [], pa.int64()),
                  pa.array(ids, pa.int64()), pa.array(place),
-                 pa.array([r.tobytes() for r in before], pa.binary()), pa.array([r.tobytes() for r in after], pa.binary())],
-                ["anchor", "doc_id", "place", "before", "after"])
+                 pa.array([r.tobytes() for r in before], pa.binary()), pa.array([r.tobytes() for r in after], pa.binary()),
+                 places.field("crowded")],
+                ["anchor", "doc_id", "place", "before", "after", "crowded"])
+
+
+def _held_passages(suffixes: DataFrame) -> DataFrame:
+    """Every 50 words around a crowded window that another document has too, whatever their place in the order.
+
+    The twin is the smallest doc_id that has them; that document itself names the largest.
+    """
+    passages = suffixes.where("crowded").select("doc_id", "place", "before", "after").mapInArrow(
+        _passages, "passage long, doc_id long, first_word long")
+    holders = passages.groupBy("passage").agg(F.min("doc_id").alias("low"), F.max("doc_id").alias("high"))
+    return passages.join(holders.where("low != high"), "passage").select(
+        "doc_id", "first_word", (F.col("first_word") + PASSAGE_WORDS - 1).alias("last_word"),
+        F.when(F.col("low") < F.col("doc_id"), F.col("low")).otherwise(F.col("high")).alias("twin_id"))
+
+
+def _passages(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Hashes of all passages of 50 words that contain the window at a place, each once per batch."""
+    for batch in batches:
+        if not batch.num_rows:
+            continue
+        words = np.concatenate([_matrix(batch.column("before"))[:, ::-1], _matrix(batch.column("after"))], axis=1)
+        width = words.shape[1]
+        starts = np.arange(len(words))[:, None] * width + np.arange(_REACH)
+        hashes = window_hashes(mix(words.ravel().astype(np.uint64)), PASSAGE_WORDS)[starts]
+        missing = np.concatenate([[0], np.cumsum(words.ravel() == 0)])
+        row, start = np.nonzero(missing[starts + PASSAGE_WORDS] == missing[starts])
+        first = batch.column("place").to_numpy()[row] - (_REACH - 1) + start
+        table = pa.table({"passage": hashes[row, start].view(np.int64), "doc_id": batch.column("doc_id").to_numpy()[row],
+                          "first_word": first})
+        yield from table.group_by(table.column_names).aggregate([]).to_batches()
 
 
 def _matches(spark: SparkSession, suffixes: DataFrame) -> DataFrame:
@@ -135,13 +167,13 @@ def _matches(spark: SparkSession, suffixes: DataFrame) -> DataFrame:
     Ranges of the order go to partitions, so a window that very many documents
     share is split. The first and last suffix of each partition meet in a second, short pass.
     """
-    ordered = suffixes.repartitionByRange(*_ORDER).sortWithinPartitions(*_ORDER)
+    ordered = suffixes.drop("crowded").repartitionByRange(*_ORDER).sortWithinPartitions(*_ORDER)
     found = materialize(spark, ordered.mapInArrow(_compare_neighbours, f"{_MATCH}, {_SUFFIX.replace('doc_id long, ', '')}"),
                         "passage-matches")
     edges = found.where("edge").select(*(c.split()[0] for c in _SUFFIX.split(", ")))
     edges = edges.repartition(1).sortWithinPartitions(*_ORDER)  # two rows per partition
     edges = edges.mapInArrow(_compare_neighbours, f"{_MATCH}, {_SUFFIX.replace('doc_id long, ', '')}")
-    columns = [c.split()[0] for c in _MATCH.split(", ")]
+    columns = ["doc_id", "first_word", "last_word", "twin_id"]
     return found.where("not edge").select(columns).union(edges.where("not edge").select(columns))
 
 
@@ -160,16 +192,6 @@ def _spans(ids, places, twins, left, right) -> list[np.ndarray]:
     return [x[long] for x in (ids, places - left, places + right - 1, twins)]
 
 
-def _compare_pairs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for batch in batches:
-        if batch.num_rows:
-            get = {name: batch.column(name) for name in batch.schema.names}
-            found = _spans(*(get[c].to_numpy() for c in ("doc_id", "place", "twin_id")),
-                           *(_words_in_common(_matrix(get[c]), _matrix(get[f"twin_{c}"])) for c in ("before", "after")))
-            yield pa.RecordBatch.from_arrays([*map(pa.array, found), pa.array(np.zeros(len(found[0]), bool))],
-                                             ["doc_id", "first_word", "last_word", "twin_id", "edge"])
-
-
 def _compare_neighbours(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Match sorted suffixes with the nearest ones of other documents, and pass on the partition's first and last."""
     rest, last = None, None

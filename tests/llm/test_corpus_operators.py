@@ -97,6 +97,18 @@ def test_cut_passages_stay_in_one_document(spark, documents, texts):
         assert blank_parted(cut[i].text) == [w for j, w in enumerate(texts[i].split()) if not 60 <= j < 130]
 
 
+def test_passage_stays_once_when_the_first_document_has_less_of_it(spark):
+    # Made-up texts: document 0 has 45 words of a passage that all others have whole.
+    r = random.Random(3)
+    passage = sentence(r, 60).split()
+    rows = [(i, " ".join([sentence(r, 20), f"left{i}", *(passage if i else passage[:45]), f"right{i}", sentence(r, 20)]))
+            for i in range(300)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string")
+    cut = {r.doc_id: r.text for r in repeated_passages.cut_repeated_passages(spark, docs).collect()}
+    assert [i for i, text in cut.items() if " ".join(passage) in text] == [1]
+    assert cut[0] == rows[0][1] and all(len(cut[i].split()) == 42 for i in range(2, 300))
+
+
 def test_benchmark_windows_equal_brute_force(spark, documents, texts):
     # Made-up items: two long ones cut from texts, short ones, an empty one, a null and a repeated row.
     items = [("a", " ".join(texts[50].split()[3:20])), ("b", " ".join(texts[9].split()[5:16])), ("c", "One"),
