@@ -35,12 +35,12 @@ def find_repeated_passages(spark: SparkSession, documents: DataFrame) -> DataFra
     """Passages of 50 words or more that other documents hold too.
 
     Returns doc_id, first_word and last_word (places of blank-parted words, from
-    0), n_words and twin_id (the smallest doc_id found with some of it), one row
-    per place; matches that overlap are one passage. A-Z are lower-cased. Texts that
+    0), n_words and twin_id (another document with some of it: the smallest doc_id,
+    if that is below the row's own), one row per place; matches that overlap are one passage. A-Z are lower-cased. Texts that
     are null or shorter have none, and neither do rows without an id. Rows that
     repeat a ``doc_id`` are one document, so they are no copies of each other.
     """
-    matches = _matches(spark, _suffixes(spark, documents))
+    matches = _all_matches(spark, documents)
     return _merge_overlaps(matches).withColumn("n_words", F.col("last_word") - F.col("first_word") + 1).select(
         "doc_id", "first_word", "last_word", "n_words", "twin_id")
 
@@ -50,8 +50,7 @@ def cut_repeated_passages(spark: SparkSession, documents: DataFrame) -> DataFram
 
     All rows and columns come back, with a shorter ``text`` where it was cut.
     """
-    suffixes = _suffixes(spark, documents)
-    matches = _matches(spark, suffixes).union(_held_passages(suffixes)).where("twin_id < doc_id")
+    matches = _all_matches(spark, documents).where("twin_id < doc_id")
     cuts = _merge_overlaps(matches).groupBy("doc_id").agg(
         F.sort_array(F.collect_list(F.struct("first_word", "last_word"))).alias("_cuts"))
     cuts = materialize(spark, cuts, "passage-cuts")
@@ -131,6 +130,11 @@ def _contexts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
                 ["anchor", "doc_id", "place", "before", "after", "crowded"])
 
 
+def _all_matches(spark: SparkSession, documents: DataFrame) -> DataFrame:
+    suffixes = _suffixes(spark, documents)
+    return _matches(spark, suffixes).union(_held_passages(suffixes))
+
+
 def _held_passages(suffixes: DataFrame) -> DataFrame:
     """Every 50 words around a crowded window that another document has too, whatever their place in the order.
 

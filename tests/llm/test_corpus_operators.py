@@ -87,6 +87,17 @@ def test_repeated_passages_cover_shared_windows(spark, documents, texts):
     assert {r.doc_id for r in repeated_passages.find_repeated_passages(spark, documents).collect()} == expected
 
 
+def test_repeated_passages_that_end_in_a_frequent_sentence(spark):
+    # Made-up texts: 600 documents hold one sentence, and 40 pairs of them share the 30 words before it too.
+    r = random.Random(1)
+    frequent, before = sentence(r, 25), [sentence(r, 30) for _ in range(40)]
+    rows = [(i, f"left{i} {before[i // 2] if i < 80 else sentence(r, 30)} {frequent} right{i} {sentence(r, 20)}")
+            for i in range(600)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string")
+    found = repeated_passages.find_repeated_passages(spark, docs).collect()
+    assert sorted((r.doc_id, r.first_word, r.n_words, r.twin_id) for r in found) == [(i, 1, 55, i ^ 1) for i in range(80)]
+
+
 def test_cut_passages_stay_in_one_document(spark, documents, texts):
     cut = {r.doc_id: r for r in repeated_passages.cut_repeated_passages(spark, documents).collect()}
     assert len(cut) == len(texts) and cut[0].text is None and cut[0].place == "clashing"
