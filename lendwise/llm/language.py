@@ -12,15 +12,16 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from lendwise.llm.quality_scores import held_out
 from lendwise.llm.words import LOWER_ASCII, text_chunks
 
-# Training text per language: this many documents, this many characters of each.
+# Training text per language: this many documents, this many pieces of each, this many characters a piece.
 TRAINING_DOCUMENTS = 60
-TRAINING_CHARACTERS = 300
+TRAINING_PIECES = 6
+PIECE_CHARACTERS = 50
 # Texts are parsed in blocks of this many bytes, all blocks of a chunk in step.
 BLOCK_BYTES = 256
 
@@ -117,10 +118,23 @@ def suffix_automaton(symbols: list[int]) -> list[dict[int, int]]:
     return arcs
 
 
+def _training_text() -> Column:
+    """Pieces from all over a text, one at a hashed place in each equal part; a short text is taken whole.
+
+    Openings won't do: documents of one source may begin with the same header.
+    Long runs without letters teach nothing and are closed up first.
+    """
+    text = F.regexp_replace("text", "[^\\p{L}\\p{M}]{4,}", " ")
+    part = F.floor(F.length(text) / TRAINING_PIECES).cast("int")
+    pieces = [F.substring(text, part * i + F.pmod(F.xxhash64("doc_id", F.lit(i)), part - PIECE_CHARACTERS + 1).cast("int") + 1,
+                          F.lit(PIECE_CHARACTERS)) for i in range(TRAINING_PIECES)]
+    return F.when(part < PIECE_CHARACTERS, text).otherwise(F.concat_ws("\n", *pieces))
+
+
 def train_parser(documents: DataFrame) -> CrossParser | None:
     """Train on a bounded sample of documents with a language that aren't held out; None without any."""
-    rows = documents.select("doc_id", "lang", F.substring("text", 1, TRAINING_CHARACTERS).alias("text"))
-    rows = rows.where("lang is not null and text rlike '\\\\p{L}'").where(~held_out(F.col("doc_id")))
+    rows = documents.where("lang is not null and text rlike '\\\\p{L}'").where(~held_out(F.col("doc_id")))
+    rows = rows.select("doc_id", "lang", _training_text().alias("text"))
     by_chance = Window.partitionBy("lang").orderBy(F.xxhash64("doc_id"), "doc_id")
     rows = rows.withColumn("nth", F.row_number().over(by_chance)).where(F.col("nth") <= TRAINING_DOCUMENTS)
     texts = rows.orderBy("lang", "nth").select("lang", "text").toPandas()

@@ -211,6 +211,18 @@ def test_language_of_odd_rows(spark, documents):
     assert found[0].lang_pred == found[1].lang_pred == found[5].lang_pred == "und" and found[3].lang_pred == "xx"
 
 
+def test_language_is_learnt_from_whole_documents(spark):
+    # Made-up languages. Two open with a long notice in each other's words, one with a long number.
+    r = random.Random(4)
+    syllables = {"aa": "ka to ri mu".split(), "bb": "se lo na vi".split(), "cc": "pe zu da fo".split()}
+    words = {k: ["".join(r.choices(v, k=3)) for _ in range(40)] for k, v in syllables.items()}
+    opening = {"aa": " ".join(words["bb"]) + " " + " ".join(words["bb"]), "cc": "7" * 400,
+               "bb": " ".join(words["aa"]) + " " + " ".join(words["aa"])}
+    rows = [(i, f"{opening[k]} {' '.join(r.choices(words[k], k=400))}", k) for i, k in enumerate(sorted(words) * 20)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, lang string")
+    assert {r.doc_id: r.lang_pred for r in language.identify_languages(docs).collect()} == {i: k for i, _, k in rows}
+
+
 def test_archive_records_refer_to_their_response(spark):
     # Made-up responses: a page, a null block, an image.
     page = b"HTTP/1.1 200 OK\r\nContent-Type: text/html\r\n\r\n<title>T</title><script>x<y</script><p>A &amp; b<a href='/u'>c"
