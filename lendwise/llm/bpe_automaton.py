@@ -1,11 +1,10 @@
-"""Byte-pair encoding by an automaton over tokens.
-
-Reading an arc emits its label, a token. Compilation starts from single
-characters, which may follow each other freely, and applies the merges in
-order. Merging u and v into w takes the arc v away from where u led, and puts
-an arc w past it wherever u began. What remains spells every word in exactly
-one way: its encoding. The arcs of a state are worked out when a word first
-needs them, by undoing the merges that made its two tokens, and kept in a table.
+"""Byte-pair encoding by a search over tokens that may stand side by side.
+
+A word has exactly one spelling in which every two neighbouring tokens survive
+all merges: its encoding. Whether two tokens do (an arc from one to the other) is
+worked out when a word first needs it, by undoing the merges that made them, and
+kept in a table. The spelling is searched with the longest tokens first; a dead
+end is left by the next shorter one.
 """
 
 from __future__ import annotations
@@ -57,7 +56,7 @@ class TokenAutomaton:
         self._arcs: dict[tuple[int, int], float] = {}
 
     def _parted(self, a: int, b: int) -> float:
-        """The merge that takes arc b away after token a: -1 if the arc never comes to be, infinity if it stays."""
+        """The merge that ends the arc from token a to b: -1 if there never is one, infinity if it stays."""
         found = self._arcs.get((a, b))
         if found is not None:
             return found
@@ -76,13 +75,13 @@ class TokenAutomaton:
         return found
 
     def follows(self, a: int, b: int) -> bool:
-        """True if the automaton has an arc b after token a."""
+        """True if token b may stand right after token a."""
         return self._parted(a, b) == _NEVER
 
     def encode(self, word: str) -> list[int]:
         """Token ids along the one path that spells ``word``.
 
-        The longest arc is tried first; a dead end is remembered and left by the next shorter one.
+        The longest token is tried first; a dead end is remembered and left by the next shorter one.
         """
         word += _END if self.end else ""
         table, arcs, n = self._read, self._arcs, len(word)
@@ -109,7 +108,7 @@ class TokenAutomaton:
         return [token for token, _ in path]
 
     def decode(self, ids: list[int]) -> str:
-        """The labels of the arcs, with a blank between them."""
+        """The labels of the tokens, with a blank between them."""
         return " ".join(self.labels[i] for i in ids)
 
 
