@@ -16,6 +16,8 @@ from pyspark.sql import functions as F
 
 from lendwise.llm.text_statistics import count_texts, shares
 
+# Labelled rows that the model is fitted on, at most.
+SAMPLE_ROWS = 40_000
 # Weight of the common covariance in each class's own.
 SHRINKAGE = 0.3
 # Log densities are divided by this, as the statistics aren't independent of each other.
@@ -61,7 +63,10 @@ def held_out(doc_id: Column) -> Column:
 
 
 def fit_quality(documents: DataFrame, labels: DataFrame) -> QuadraticDiscriminant | None:
-    """Fit on every labelled document that isn't held out; None unless both labels occur."""
+    """Fit on labelled documents that aren't held out; None unless both labels occur.
+
+    Uses at most ``SAMPLE_ROWS`` labelled rows, the same ones in every run.
+    """
     def moments(batches):
         for batch in batches:
             label = batch.column("quality").to_numpy(zero_copy_only=False)
@@ -73,8 +78,8 @@ def fit_quality(documents: DataFrame, labels: DataFrame) -> QuadraticDiscriminan
                                                 pa.list_(pa.float64()))], ["label", "sums"])
 
     marked = labels.where("quality in (0, 1)").select("doc_id", F.col("quality").cast("int")).distinct()
-    marked = marked.where(~held_out(F.col("doc_id")))
-    rows = documents.select("doc_id", "text").join(marked, "doc_id").select("quality", "text")
+    marked = marked.where(~held_out(F.col("doc_id"))).orderBy(F.xxhash64("doc_id"), "doc_id", "quality").limit(SAMPLE_ROWS)
+    rows = documents.select("doc_id", "text").join(F.broadcast(marked), "doc_id").select("quality", "text")
     sums = (rows.mapInArrow(moments, "label long, sums array<double>")
             .select("label", F.posexplode("sums").alias("at", "x")).groupBy("label", "at").agg(F.sum("x").alias("x"))
             .orderBy("label", "at").toPandas())
