@@ -23,9 +23,9 @@ from tokenizers import Tokenizer
 
 from lendwise.llm.words import LOWER_ASCII, RangeHashes, text_chunks
 
-# The most words and arcs a task remembers; both tables start anew beyond.
-WORD_LIMIT = 300_000
-ARC_LIMIT = 1_000_000
+# The most words and arcs a task remembers; both tables start anew beyond, and with each task.
+WORD_LIMIT = 50_000
+ARC_LIMIT = 200_000
 
 _NEVER = float("inf")
 # Stands for the word end while a word is read.
@@ -74,6 +74,10 @@ class TokenAutomaton:
         self._arcs[a, b] = found
         return found
 
+    def forget(self) -> None:
+        """Clear the arcs worked out so far."""
+        self._arcs.clear()
+
     def follows(self, a: int, b: int) -> bool:
         """True if token b may stand right after token a."""
         return self._parted(a, b) == _NEVER
@@ -132,6 +136,11 @@ class WordTokenizer:
         self._symbols = byte_symbols()
         self._known: dict[str, tuple[int, str, str]] = {}
 
+    def forget(self) -> None:
+        """Clear what was remembered of earlier texts."""
+        self._known.clear()
+        self.automaton.forget()
+
     def _split(self, text: str) -> list[str]:
         """Normalised words, in byte symbols where the text isn't Latin.
 
@@ -227,7 +236,7 @@ _KINDS = _byte_kinds()
 
 @lru_cache(maxsize=1)
 def load_tokenizer(definition: str) -> WordTokenizer:
-    """The tokenizer of a definition, kept with its tables for a worker's next task."""
+    """The tokenizer of a definition, kept for a worker's next task."""
     return WordTokenizer(definition)
 
 
@@ -267,11 +276,14 @@ def _encode(spark: SparkSession, documents: DataFrame, tokenizer_path: str, dige
 
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         tokenizer = load_tokenizer(definition.value)
-        for batch in batches:
-            for start, n, rows in tokenizer.encode_column(batch.column("text")):
-                yield pa.RecordBatch.from_arrays(
-                    [batch.column("doc_id").slice(start, n), pa.array([r[0] for r in rows], pa.int64()),
-                     *(pa.array([form(r[i]) for r in rows], pa.string()) for i in (1, 2))], ["doc_id", "n_tokens", *names])
+        try:
+            for batch in batches:
+                for start, n, rows in tokenizer.encode_column(batch.column("text")):
+                    yield pa.RecordBatch.from_arrays(
+                        [batch.column("doc_id").slice(start, n), pa.array([r[0] for r in rows], pa.int64()),
+                         *(pa.array([form(r[i]) for r in rows], pa.string()) for i in (1, 2))], ["doc_id", "n_tokens", *names])
+        finally:
+            tokenizer.forget()
 
     return documents.select("doc_id", "text").mapInArrow(
         encode, f"doc_id long, n_tokens long, {names[0]} string, {names[1]} string")

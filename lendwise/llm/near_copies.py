@@ -40,6 +40,8 @@ _BLOCK = 2048
 _PARTS = 8
 _NO_ENTRY = (1 << 63) - 1
 _PAIRS_AT_ONCE = 1 << 15
+# A task counts widespread shingles over about this many at a time.
+_SHINGLES_AT_ONCE = 2 << 20
 
 
 def near_copy_groups(spark: SparkSession, documents: DataFrame) -> DataFrame:
@@ -123,14 +125,23 @@ def _widespread(texts: DataFrame, n_texts: int) -> np.ndarray:
     All texts are counted. There are at most ``_WIDESPREAD_SHARE`` times as many
     such shingles as a mean text has, whatever the size of the corpus.
     """
+    def tally(sets, n_texts):
+        hashes, texts_with = np.unique(np.concatenate(sets), return_counts=True)
+        often = texts_with >= max(2, n_texts // (4 * _WIDESPREAD_SHARE))
+        return pa.RecordBatch.from_arrays(
+            [pa.array(hashes[often].view(np.int64)), pa.array(texts_with[often])], ["shingle", "n"])
+
     def count(batches):
         for batch in batches:
-            sets = list(shingle_sets(batch.column("text"), SHINGLE_WORDS))
-            if sets:
-                hashes, texts_with = np.unique(np.concatenate([s.hashes for s in sets]), return_counts=True)
-                often = texts_with >= max(2, batch.num_rows // (4 * _WIDESPREAD_SHARE))
-                yield pa.RecordBatch.from_arrays(
-                    [pa.array(hashes[often].view(np.int64)), pa.array(texts_with[often])], ["shingle", "n"])
+            held, size, texts_held = [], 0, 0
+            for sets in shingle_sets(batch.column("text"), SHINGLE_WORDS):
+                held.append(sets.hashes)
+                size, texts_held = size + len(sets.hashes), texts_held + len(sets.sizes)
+                if size >= _SHINGLES_AT_ONCE:
+                    yield tally(held, texts_held)
+                    held, size, texts_held = [], 0, 0
+            if held:
+                yield tally(held, texts_held)
 
     found = texts.select("text").mapInArrow(count, "shingle long, n long").groupBy("shingle").agg(F.sum("n").alias("n"))
     found = found.where(F.col("n") > max(20, n_texts // _WIDESPREAD_SHARE)).select("shingle").toPandas()
