@@ -21,7 +21,7 @@ import regex
 from pyspark.sql import DataFrame, SparkSession
 from tokenizers import Tokenizer
 
-from lendwise.llm.words import LOWER_ASCII, RangeHashes, text_chunks
+from lendwise.llm.words import LOWER_ASCII, RangeHashes, TextChunk, text_chunks
 
 # The most words and arcs a task remembers; both tables start anew beyond, and with each task.
 WORD_LIMIT = 50_000
@@ -178,7 +178,6 @@ class WordTokenizer:
         counts, ids, labels = zip(*parts)
         return sum(counts), " ".join(ids), " ".join(labels)
 
-
     def encode_column(self, column: pa.Array) -> Iterator[tuple[int, int, list[tuple[int, str, str]]]]:
         """Yield (first row, rows, result of ``encode`` per text), a chunk of texts at a time.
 
@@ -186,19 +185,7 @@ class WordTokenizer:
         distinct word is looked up once; other texts take ``encode``.
         """
         for chunk in text_chunks(column):
-            n = len(chunk)
-            kind = _KINDS[chunk.data]
-            strange = np.append(kind == _ODD, False)
-            strange[:-2] |= (chunk.data[:-1] == ord("<")) & (chunk.data[1:] == ord("|"))  # may open a special token
-            odd = np.add.reduceat(strange, chunk.offsets[:-1]) > 0
-            odd &= np.diff(chunk.offsets) > 0
-            edge = np.ones(len(kind) + 1, bool)
-            edge[1:-1] = (kind[1:] != kind[:-1]) | (kind[1:] == _DIGIT)
-            edge[chunk.offsets] = True
-            edges = np.flatnonzero(edge)
-            word = kind[edges[:-1]] != _BLANK
-            start, end = edges[:-1][word], edges[1:][word]
-            bounds = np.searchsorted(start, chunk.offsets)
+            n, (odd, start, end, bounds) = len(chunk), cut_plain_words(chunk)
             plain = ~np.repeat(odd, np.diff(bounds))
             hashes = np.where(plain, RangeHashes(chunk.data, LOWER_ASCII).of(start, end), 0)
             _, first, place = np.unique(hashes, return_index=True, return_inverse=True)
@@ -234,6 +221,26 @@ def _byte_kinds() -> np.ndarray:
 _KINDS = _byte_kinds()
 
 
+def cut_plain_words(chunk: TextChunk) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
+    """Cut texts into words by their bytes alone: (odd, start, end, bounds).
+
+    ``odd`` marks the texts that need the full rules; their words mean nothing.
+    ``bounds`` says where each text's words begin.
+    """
+    kind = _KINDS[chunk.data]
+    strange = np.append(kind == _ODD, False)
+    strange[:-2] |= (chunk.data[:-1] == ord("<")) & (chunk.data[1:] == ord("|"))  # may open a special token
+    odd = np.add.reduceat(strange, chunk.offsets[:-1]) > 0
+    odd &= np.diff(chunk.offsets) > 0
+    edge = np.ones(len(kind) + 1, bool)
+    edge[1:-1] = (kind[1:] != kind[:-1]) | (kind[1:] == _DIGIT)
+    edge[chunk.offsets] = True
+    edges = np.flatnonzero(edge)
+    word = kind[edges[:-1]] != _BLANK
+    start, end = edges[:-1][word], edges[1:][word]
+    return odd, start, end, np.searchsorted(start, chunk.offsets)
+
+
 @lru_cache(maxsize=1)
 def load_tokenizer(definition: str) -> WordTokenizer:
     """The tokenizer of a definition, kept for a worker's next task."""
