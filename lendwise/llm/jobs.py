@@ -7,8 +7,8 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from lendwise.llm import (anomalies, bpe_automaton, decontamination, language, licenses, near_copies, packing,
-                          quality_scores, repeated_passages, sharding)
+from lendwise.llm import (anomalies, bpe_automaton, collocations, decontamination, language, licenses, near_copies,
+                          packing, quality_scores, repeated_passages, sharding)
 
 
 def _table(spark: SparkSession, folder: str, name: str) -> DataFrame:
@@ -73,3 +73,8 @@ def packing_plan(spark: SparkSession, folder: str) -> DataFrame:
     """Pieces of all documents packed into sequences of 4096 tokens, the token ids as a checksum."""
     pieces = packing.pack_documents(spark, _table(spark, folder, "documents"), tokenizer_path())
     return pieces.select("doc_id", "start", "length", F.crc32("ids").alias("ids_crc32"), "doc_tokens", "sequence_id", "offset")
+
+
+def collocation_report(spark: SparkSession, folder: str) -> DataFrame:
+    """The 2,000 strongest collocations of each language."""
+    return collocations.find_collocations(spark, _table(spark, folder, "documents"), top=2000)

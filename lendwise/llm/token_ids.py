@@ -16,6 +16,7 @@ import pyarrow as pa
 from tokenizers import Tokenizer
 
 from lendwise.llm.bpe_automaton import byte_symbols, cut_plain_words
+from lendwise.llm.hash_index import HashIndex
 from lendwise.llm.words import AS_IT_IS, LOWER_ASCII, RangeHashes, text_chunks
 
 _NO_MERGE = np.int32(2**31 - 1)
@@ -26,29 +27,12 @@ class MergeTable:
 
     def __init__(self, left: np.ndarray, right: np.ndarray, merged: np.ndarray):
         """Merges by falling priority: ``left`` and ``right`` make ``merged``."""
-        pairs = left.astype(np.int64) << 32 | right
-        bits = int(len(pairs) * 4).bit_length()
-        self._shift, self.merged = np.uint64(64 - bits), merged
-        place = self._place(pairs)
-        order = np.argsort(place, kind="stable")
-        depth = np.arange(len(order)) - np.searchsorted(place[order], place[order])
-        # Pairs that share a place are kept in further layers.
-        self._layers = []
-        for layer in range(depth.max(initial=-1) + 1):
-            keys, ranks, at = np.full(1 << bits, -1, np.int64), np.full(1 << bits, _NO_MERGE), order[depth == layer]
-            keys[place[at]], ranks[place[at]] = pairs[at], at
-            self._layers.append((keys, ranks))
-
-    def _place(self, pairs: np.ndarray) -> np.ndarray:
-        return (pairs.astype(np.uint64) * np.uint64(0x9E3779B97F4A7C15) >> self._shift).astype(np.int64)
+        self._pairs, self.merged = HashIndex(left.astype(np.int64) << 32 | right), merged
 
     def ranks(self, left: np.ndarray, right: np.ndarray) -> np.ndarray:
         """Rank of each pair, ``_NO_MERGE`` where the two don't merge."""
-        pairs = left.astype(np.int64) << 32 | right
-        place, found = self._place(pairs), np.full(len(pairs), _NO_MERGE)
-        for keys, ranks in self._layers:
-            np.copyto(found, ranks[place], where=keys[place] == pairs)
-        return found
+        found = self._pairs.find(left.astype(np.int64) << 32 | right)
+        return np.where(found < 0, _NO_MERGE, found)
 
 
 class IdEncoder:
