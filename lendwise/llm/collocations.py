@@ -28,7 +28,7 @@ MIN_COUNT = 30
 COVERED_PERCENT = 80
 NO_LANGUAGE = "und"
 # Phrases in one trie, at most.
-TRIE_PHRASES = 2_000_000
+TRIE_PHRASES = 1_000_000
 
 _BYTES = np.arange(256)
 _PIECE_END = np.isin(_BYTES, [*b".,;:!?", *range(0x0A, 0x0E)])
@@ -172,82 +172,90 @@ def _candidates(spark: SparkSession, texts: DataFrame, frequent: DataFrame, min_
 
 
 class PhraseTrie:
-    """A double-array trie of phrases: from state s, word w leads to base[s] + w if that place was filled from s."""
+    """A double-array trie of phrases: from state s, digit d leads to base[s] + d if that place was filled from s.
+
+    Each word's number is read as two digits, so a state's followers lie close
+    together and a free place for all of them is found quickly.
+    """
 
     def __init__(self, phrases: np.ndarray):
         """``phrases`` holds a row of word hashes for each phrase, zeros after the last; openings must be there too."""
-        hashes, codes = np.unique(phrases, return_inverse=True)
-        codes = codes.reshape(phrases.shape).astype(np.int64) + (0 if len(hashes) and hashes[0] == 0 else 1)
-        self._words = HashIndex(hashes[hashes != 0])
-        n_words = int((hashes != 0).sum())
-        # Places 1 to n_words are the states after one word; the rest is dealt below.
-        self.base, self.check = np.zeros(n_words + 1, np.int64), np.full(n_words + 1, -1, np.int64)
-        self._free_from = n_words + 1
-        state = codes[:, 0].copy() if len(codes) else np.zeros(0, np.int64)
-        size = (phrases != 0).sum(axis=1)
-        for depth in range(1, LONGEST):
-            ends = size == depth + 1
-            self._add_level(state[ends], codes[ends, depth])
-            deeper = size > depth
-            state[deeper] = self.base[state[deeper]] + codes[deeper, depth]
+        words = np.unique(phrases)
+        words = words[words != 0]
+        self._words, self._digits = HashIndex(words), int(len(words) ** 0.5) + 1
+        size = 2 * (phrases != 0).sum(axis=1)
+        digits = np.stack(self._digits_of(self._words.find(phrases.ravel())), axis=1).reshape(len(phrases), 2 * LONGEST)
+        self.base, self.check = np.zeros(1, np.int32), np.full(1, -1, np.int32)
+        places, state = _FreePlaces(self._digits), np.zeros(len(phrases), np.int64)
+        for depth in range(2 * LONGEST):
+            longer = size > depth
+            self._add_level(places, np.unique(state[longer] * self._digits + digits[longer, depth]))
+            state[longer] = self.base[state[longer]] + digits[longer, depth]
         self.states = len(self.check)
 
-    def _add_level(self, parent: np.ndarray, code: np.ndarray) -> None:
-        """Find a base for each parent so that the places of all its words are free; large families come first."""
-        order = np.lexsort((code, parent))
-        parent, code = parent[order], code[order]
+    def _digits_of(self, words: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        return words // self._digits, words % self._digits
+
+    def _add_level(self, places: _FreePlaces, steps: np.ndarray) -> None:
+        """Give all followers of each state their places; ``steps`` holds sorted (state, digit) pairs."""
+        parent, digit = np.divmod(steps, self._digits)
         start = np.flatnonzero(np.append(True, parent[1:] != parent[:-1])[:len(parent)])
-        size = np.diff(np.append(start, len(parent)))
-        low = self._free_from
-        for i in np.argsort(-size, kind="stable"):
-            own = code[start[i]:start[i] + size[i]]
-            if size[i] == 1:
-                break
-            base, step = max(low - own[0], 1 - own[0]), 1
-            while True:
-                self._grow(base + 64 * step + own[-1] + 1)
-                tries = base + np.arange(64) * step
-                free = (self.check[tries[:, None] + own] < 0).all(axis=1)
-                if free.any():
-                    base = tries[free.argmax()]
-                    break
-                base, step = base + 64 * step, step + 1 + len(own) // 8
-            self._settle(parent[start[i]], base, own)
-        else:
-            return
-        alone = start[size == 1]
-        self._grow(self._free_from + len(alone))
-        places = np.flatnonzero(self.check[self._free_from:] < 0)[:len(alone)] + self._free_from
-        if len(places) < len(alone):
-            more = len(alone) - len(places)
-            places = np.append(places, len(self.check) + np.arange(more))
-            self._grow(len(self.check) + more)
-        self.base[parent[alone]], self.check[places] = places - code[alone], parent[alone]
-
-    def _settle(self, parent: int, base: int, codes: np.ndarray) -> None:
-        self.base[parent], self.check[base + codes] = base, parent
-
-    def _grow(self, size: int) -> None:
-        more = size - len(self.check)
+        base = [places.take(own.tolist()) for own in np.split(digit, start[1:])] if len(parent) else []
+        # Unfilled places at the end stand for all that lie beyond it or, as negative ones, before the start.
+        more = places.end + 2 * self._digits - len(self.check)
         if more > 0:
-            more = max(more, len(self.check) // 4)
-            self.base, self.check = np.append(self.base, np.zeros(more, np.int64)), np.append(self.check, np.full(more, -1))
+            self.base, self.check = np.append(self.base, np.zeros(more, np.int32)), np.append(self.check, np.full(more, -1, np.int32))
+        self.base[parent[start]] = base
+        self.check[self.base[parent] + digit] = parent
+
+    def _step(self, state: np.ndarray, digit: np.ndarray) -> np.ndarray:
+        """The next states, -1 where there is none."""
+        place = self.base[state] + digit
+        return np.where(self.check[place] == state, place, -1)
 
     def walk(self, hashes: np.ndarray, joined: np.ndarray) -> Iterator[tuple[int, np.ndarray, np.ndarray]]:
         """Advance all words at once; yield (words read, where the phrases start, their states) from two words on."""
-        code = self._words.find(hashes) + 1
-        start = np.flatnonzero(code[:-1] > 0)
-        state = code[start].astype(np.int64)
-        for size in range(2, LONGEST + 1):
-            last = start + size - 1
-            inside = last < len(code)
-            inside[inside] = joined[last[inside] - 1] & (code[last[inside]] > 0)
-            start, state, last = start[inside], state[inside], last[inside]
-            place = self.base[state] + code[last]
-            there = (place > 0) & (place < len(self.check))
-            there[there] = self.check[place[there]] == state[there]
-            start, state = start[there], place[there]
-            yield size, start, state
+        word = self._words.find(hashes)
+        known, (high, low) = word >= 0, self._digits_of(word)
+        start = np.flatnonzero(known)
+        state = np.zeros(len(start), np.int64)
+        for size in range(1, LONGEST + 1):
+            for digit in (high, low):
+                state = self._step(state, digit[start + size - 1])
+                start, state = start[state >= 0], state[state >= 0]
+            if size > 1:
+                yield size, start, state
+            on = start + size < len(word)
+            on[on] = joined[start[on] + size - 1] & known[start[on] + size]
+            start, state = start[on], state[on]
+
+
+class _FreePlaces:
+    """Finds places for families of states, first fit in a sliding range that is held as the bits of one number."""
+
+    _RANGE = 1 << 14
+
+    def __init__(self, spread: int):
+        self._range = max(self._RANGE, 4 * spread)
+        self._low, self._free, self.end = 1, (1 << self._range) - 1, 1
+
+    def take(self, digits: list[int]) -> int:
+        """A base from which the places of all ``digits``, in rising order, are free; they are taken."""
+        first = digits[0]
+        while True:
+            fits = self._free
+            for digit in digits[1:]:
+                fits &= self._free >> digit - first
+            if fits:
+                break
+            quarter = self._range // 4
+            self._low += quarter
+            self._free = self._free >> quarter | ((1 << quarter) - 1) << self._range - quarter
+        place = (fits & -fits).bit_length() - 1
+        for digit in digits:
+            self._free ^= 1 << place + digit - first
+        self.end = max(self.end, self._low + place + digits[-1] - first + 1)
+        return self._low + place - first
 
 
 def _count_in_trie(shared) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
