@@ -11,6 +11,7 @@ the states they reach are counted.
 from __future__ import annotations
 
 import hashlib
+import pickle
 from collections.abc import Callable, Iterator
 
 import numpy as np
@@ -130,13 +131,16 @@ def _count_words(languages: np.ndarray, chunk: TextChunk, words: Words, joined:
 def _count_phrases(spark: SparkSession, texts: DataFrame, frequent: DataFrame, min_count: int, trie_phrases: int) -> DataFrame:
     """``(lang, phrase, n)`` of all phrases of two words or more that occur often enough."""
     candidates = materialize(spark, _candidates(spark, texts, frequent, min_count), "phrase-candidates")
-    tries = max(1, -(-candidates.count() // trie_phrases))
-    found = None
-    for i in range(tries):  # a phrase and all its openings begin with the same word
-        part = candidates.where(F.pmod(F.xxhash64("w1"), F.lit(tries)) == i).select(*_HASHES).toPandas()
-        trie = spark.sparkContext.broadcast(PhraseTrie(part.to_numpy(np.int64).view(np.uint64)))
-        counted = texts.mapInArrow(_count_in_trie(trie), "lang string, phrase string, n long")
-        found = counted if found is None else found.union(counted)
+    n_tries = max(1, -(-candidates.count() // trie_phrases))
+    # A phrase and all its openings begin with the same word, so they share a trie.
+    dealt = candidates.withColumn("trie", F.pmod(F.xxhash64("w1"), F.lit(n_tries)))
+    tries = materialize(spark, dealt.groupBy("trie").applyInArrow(_build_trie, "trie long, content binary"), "phrase-tries")
+    found = spark.createDataFrame([], "lang string, phrase string, n long")
+    for i in range(n_tries):
+        trie = tries.where(F.col("trie") == i).first()
+        if trie:
+            counted = _count_in_trie(spark.sparkContext.broadcast(bytes(trie["content"])))
+            found = found.union(texts.mapInArrow(counted, "lang string, phrase string, n long"))
     return found.groupBy("lang", "phrase").agg(F.sum("n").alias("n")).where(F.col("n") >= min_count)
 
 
@@ -171,6 +175,12 @@ def _candidates(spark: SparkSession, texts: DataFrame, frequent: DataFrame, min_
     return found.groupBy(*_HASHES).agg(F.sum("n").alias("n")).where(F.col("n") >= min_count).drop("n")
 
 
+def _build_trie(phrases: pa.Table) -> pa.Table:
+    """The trie of some candidates, as bytes for the tasks that read texts."""
+    hashes = np.stack([phrases.column(c).to_numpy().view(np.uint64) for c in _HASHES], axis=1)
+    return pa.table({"trie": phrases.column("trie")[:1], "content": pa.array([pickle.dumps(PhraseTrie(hashes))], pa.binary())})
+
+
 class PhraseTrie:
     """A double-array trie of phrases: from state s, digit d leads to base[s] + d if that place was filled from s.
 
@@ -260,7 +270,7 @@ class _FreePlaces:
 
 def _count_in_trie(shared) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        trie = shared.value
+        trie = pickle.loads(shared.value)
         counts, names, phrases, states = np.zeros(trie.states, np.int64), [], [], []
         for batch in batches:
             languages = np.array(batch.column("lang").to_pylist(), object)

@@ -12,26 +12,27 @@ _SPREAD = np.uint64(0x9E3779B97F4A7C15)
 class HashIndex:
     """Finds the place of each value in an array of distinct 64-bit values."""
 
-    def __init__(self, values: np.ndarray):
-        bits = max(2, int(len(values) * 4).bit_length())
-        self._shift, self._layers = np.uint64(64 - bits), []
+    def __init__(self, values: np.ndarray, places: np.ndarray | None = None, spread: np.uint64 = _SPREAD):
+        places = np.arange(len(values), dtype=np.int32) if places is None else places
+        bits = max(2, int(len(values) * 2).bit_length())
+        self._shift, self._spread = np.uint64(64 - bits), spread
+        self._keys, self._places = np.zeros(1 << bits, values.dtype), np.full(1 << bits, -1, np.int32)
         slot = self._slot(values)
-        order = np.argsort(slot, kind="stable")
-        depth = np.arange(len(order)) - np.searchsorted(slot[order], slot[order])
-        # Values that share a slot are kept in further layers.
-        for layer in range(depth.max(initial=-1) + 1):
-            keys, places, at = np.zeros(1 << bits, values.dtype), np.full(1 << bits, -1, np.int32), order[depth == layer]
-            keys[slot[at]], places[slot[at]] = values[at], at
-            self._layers.append((keys, places))
+        self._keys[slot], self._places[slot] = values, places
+        # Of values that share a slot one stays; the others go to a smaller index.
+        rest = self._places[slot] != places
+        self._rest = HashIndex(values[rest], places[rest], spread ^ (spread << np.uint64(13)) | np.uint64(1)) if rest.any() else None
 
     def _slot(self, values: np.ndarray) -> np.ndarray:
-        return (values.astype(np.uint64) * _SPREAD >> self._shift).astype(np.int64)
+        return (values.astype(np.uint64) * self._spread >> self._shift).astype(np.int64)
 
     def find(self, values: np.ndarray) -> np.ndarray:
         """Place of each value, -1 where it isn't there."""
-        slot, found = self._slot(values), np.full(len(values), -1, np.int32)
-        for keys, places in self._layers:
-            np.copyto(found, places[slot], where=keys[slot] == values)
+        slot = self._slot(values)
+        found = np.where(self._keys[slot] == values, self._places[slot], np.int32(-1))
+        if self._rest:
+            missed = np.flatnonzero(found < 0)
+            found[missed] = self._rest.find(values[missed])
         return found
 
 
