@@ -6,7 +6,9 @@ the source in one Catalyst plan each: loan-keyed inputs meet on ``loan_id``,
 application-keyed inputs on ``application_id``, and every code or dimension
 lookup is a broadcast hash join of a size-checked map. Every table write is a
 new version that becomes current only when complete (see
-:mod:`lendwise.sources.storage`).
+:mod:`lendwise.sources.storage`). The facts are stored in parts by a hash of
+``loan_id``; one small commit file names the current version of every part of
+both, so they change together or not at all.
 
 A :class:`Warehouse` either stores its tables under a root folder, or (with
 no root) keeps them as lazy frames, as if loaded into an empty warehouse; the
@@ -15,11 +17,13 @@ second form serves read-only analyses that need the facts but no stored copy.
 
 from __future__ import annotations
 
+import json
+import threading
 import time
 import uuid
 from functools import reduce
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -80,8 +84,11 @@ def _columns(name: str) -> list[str]:
     return [f.name for f in schema(name).fields]
 
 
+FACTS = ("fact_originations", "fact_performance_snapshot")
+
+
 class WriterBusyError(RuntimeError):
-    """Another load holds the warehouse's writer lock."""
+    """Another load holds the warehouse's writer lock, or has taken it over."""
 
 
 class Warehouse:
@@ -91,15 +98,23 @@ class Warehouse:
     dimensions compare codes under that collation, for a source that respells a
     code between loads: 'Cash' and 'cash' are then one member with one key.
     By default codes compare exactly, as the source keeps them unique.
+
+    ``fact_parts`` is the number of parts that newly loaded facts are stored in. Choose it so
+    that a part has some hundred megabytes; changes rewrite whole parts.
     """
 
-    def __init__(self, spark: SparkSession, root: str | None = None, code_collation: str | None = None):
+    def __init__(self, spark: SparkSession, root: str | None = None, code_collation: str | None = None,
+                 fact_parts: int = 8):
         self.spark = spark
         self.root = root.rstrip("/") if root else None
         self.code_collation = code_collation
+        self.fact_parts = fact_parts
+        self.claim: _Lock | None = None
         self._memory: dict[str, DataFrame] = {}
 
     def read(self, name: str) -> DataFrame:
+        if self.root and name in FACTS and name in (commit := self.commit())["facts"]:
+            return self.read_parts(name, commit["facts"][name]["versions"])
         if self.root is None:
             stored = self._memory.get(name)
             return stored if stored is not None else self.spark.createDataFrame([], schema(name))
@@ -109,9 +124,50 @@ class Warehouse:
         frame = frame.select(*_columns(name))
         if self.root is None:
             self._memory[name] = frame
+        elif name in FACTS:
+            self.publish({name: self.stage(name, frame)})
         else:
             storage.write_table(frame, self.root, name)
 
+    # -- facts ---------------------------------------------------------------
+
+    def commit(self) -> dict:
+        """The current commit: per fact the number of parts and each filled part's version, and ``changes_until``."""
+        files = [f for f in storage.list_children(self.spark, f"{self.root}/_commits") if not f.startswith(".")]
+        if not files:
+            return {"facts": {}, "changes_until": None}
+        return json.loads(storage.read_small_file(self.spark, f"{self.root}/_commits/{files[-1]}"))
+
+    def read_parts(self, name: str, versions: dict[str, str]) -> DataFrame:
+        """The rows of some parts of a fact; ``versions`` maps a part to its version."""
+        paths = [f"{storage.table_path(self.root, name)}/{version}/part={part}" for part, version in versions.items()]
+        return self.spark.read.schema(schema(name)).parquet(*paths) if paths else self.spark.createDataFrame([], schema(name))
+
+    def stage(self, name: str, frame: DataFrame, parts: int | None = None) -> dict:
+        """Write rows of a fact without publishing them; returns what a commit says about them."""
+        parts = parts or self.fact_parts
+        frame = frame.select(*_columns(name)).withColumn("part", part_of_loan(parts))
+        path = storage.write_table(frame.repartition(parts, "part"), self.root, name, partition_by=["part"])
+        filled = [c.removeprefix("part=") for c in storage.list_children(self.spark, path) if c.startswith("part=")]
+        return {"parts": parts, "versions": dict.fromkeys(filled, path.rpartition("/")[2])}
+
+    def publish(self, facts: dict[str, dict], changes_until: str | None = None) -> None:
+        """Make staged facts current, all at once; ``changes_until`` says up to when source changes are in them."""
+        if self.claim:
+            self.claim.check()
+        content = {"facts": self.commit()["facts"] | facts, "changes_until": changes_until}
+        storage.write_small_file(self.spark, f"{self.root}/_commits/{time.time_ns():020d}-{uuid.uuid4().hex[:8]}.json",
+                                 json.dumps(content))
+
+    def replace_facts(self, facts: dict[str, DataFrame], changes_until: str | None = None) -> None:
+        """Write facts side by side and publish them together; if one fails, all keep their content."""
+        if self.root is None:
+            for name, frame in facts.items():
+                self.write(name, frame)
+            return
+        staged = in_parallel(*(lambda name=name, frame=frame: self.stage(name, frame) for name, frame in facts.items()))
+        self.publish(dict(zip(facts, staged)), changes_until)
+
     def is_new(self, name: str) -> bool:
         """True for a table of an in-memory warehouse that holds nothing yet."""
         return self.root is None and name not in self._memory
@@ -145,42 +201,77 @@ class Warehouse:
         return _Lock(self)
 
 
+def part_of_loan(parts: int) -> Column:
+    """The part of a fact that holds a loan."""
+    return F.pmod(F.xxhash64("loan_id"), F.lit(parts)).cast("int")
+
+
 class _Lock:
     """One load's claim on the warehouse.
 
     Each writer creates its own marker ``_writers/<time>-<token>`` and then
     looks for markers of other writers younger than ``ttl_seconds``; if it
-    finds one, it withdraws its own marker and refuses to run. A marker left
-    by a writer that died ages past the limit and is then ignored, never
-    deleted: each writer removes only the marker it made.
+    finds one, it withdraws its own marker and refuses to run. While it works,
+    it replaces its marker by a newer one several times in that span. A marker left
+    by a writer that died soon ages past the limit and is then ignored, never
+    deleted: each writer removes only markers it made. A writer that could not
+    renew its marker in time has lost its claim, and :meth:`check` keeps it from publishing.
     """
 
-    def __init__(self, wh: Warehouse, ttl_seconds: int = 6 * 3600):
+    def __init__(self, wh: Warehouse, ttl_seconds: float = 300):
         self.wh = wh
         self.ttl = ttl_seconds
         self.folder = f"{wh.root}/_writers" if wh.root else None
-        self.name = f"{time.time_ns():020d}-{uuid.uuid4().hex}"
+        self.token = uuid.uuid4().hex
+        self._done = threading.Event()
+
+    def _mark(self) -> None:
+        """Put up a marker with the current time, then take the previous one down."""
+        now = time.time_ns()
+        fs, marker = storage._fs(self.wh.spark, f"{self.folder}/{now:020d}-{self.token}")
+        fs.mkdirs(marker.getParent())
+        fs.createNewFile(marker)
+        previous, self._marker, self._renewed = getattr(self, "_marker", None), marker, now
+        if previous:
+            fs.delete(previous, False)
+
+    def _keep(self) -> None:
+        while not self._done.wait(self.ttl / 5):
+            try:
+                self._mark()
+            except Exception:  # tried again soon; the claim lapses if that fails too
+                continue
+
+    def _others(self) -> list[str]:
+        oldest = time.time_ns() - int(self.ttl * 1_000_000_000)
+        return [m for m in storage.list_children(self.wh.spark, self.folder)
+                if not m.endswith(self.token) and int(m.split("-")[0]) > oldest]
+
+    def check(self) -> None:
+        """Raise an error if the claim lapsed."""
+        if self.folder and time.time_ns() - self._renewed > self.ttl * 1_000_000_000:
+            raise WriterBusyError(f"this load's claim on {self.wh.root} has lapsed")
 
     def __enter__(self):
         if self.folder is None:
             return self
-        fs, jpath = storage._fs(self.wh.spark, f"{self.folder}/{self.name}")
-        fs.mkdirs(jpath.getParent())
-        fs.createNewFile(jpath)
-        self._fs, self._jpath = fs, jpath
-        now = time.time_ns()
-        others = [m for m in storage.list_children(self.wh.spark, self.folder)
-                  if m != self.name and now - int(m.split("-")[0]) < self.ttl * 1_000_000_000]
-        if others:
+        self._mark()
+        if self._others():
             self._release()
             raise WriterBusyError(f"warehouse {self.wh.root} is being loaded by another writer")
+        self._thread = threading.Thread(target=self._keep, daemon=True)
+        self._thread.start()
+        self.wh.claim = self
         return self
 
     def _release(self) -> None:
-        self._fs.delete(self._jpath, False)
+        storage._fs(self.wh.spark, self.folder)[0].delete(self._marker, False)
 
     def __exit__(self, *exc):
         if self.folder is not None:
+            self._done.set()
+            self._thread.join()
+            self.wh.claim = None
             self._release()
         return False
 
@@ -452,34 +543,32 @@ def table_counts(wh: Warehouse) -> DataFrame:
     return reduce(lambda a, b: a.unionByName(b), [codes, *others])
 
 
-def full_load(wh: Warehouse, t: SourceTables) -> DataFrame:
+def full_load(wh: Warehouse, t: SourceTables, as_of: str | None = None) -> DataFrame:
     """Extend calendar and dimensions, then replace both facts. Returns table row counts.
 
-    Each fact version is written completely before it becomes current, so a
-    failure leaves the previous facts in place and a rerun from the start
-    gives the same tables and keys.
+    Both facts are written completely before they become current together, so a
+    failure leaves the previous ones in place and a rerun from the start
+    gives the same tables and keys. ``as_of`` is the time the source was extracted,
+    from which later changes can be applied.
     """
     with wh.lock():
         extend_dimensions(wh, t)
-        in_parallel(lambda: wh.write("fact_originations", build_fact_originations(wh, t)),
-                    lambda: wh.write("fact_performance_snapshot", build_fact_performance(wh, t)))
+        wh.replace_facts({"fact_originations": build_fact_originations(wh, t),
+                          "fact_performance_snapshot": build_fact_performance(wh, t)}, as_of)
     return table_counts(wh)
 
 
-def incremental_load(wh: Warehouse, t: SourceTables) -> DataFrame:
+def incremental_load(wh: Warehouse, t: SourceTables, as_of: str | None = None) -> DataFrame:
     """Extend dimensions, recompute both facts and upsert them into the stored facts by loan_id.
 
     A recomputed loan replaces its stored row wholly (NULLs included); stored
-    loans absent from the source stay; nothing is deleted. Each merged fact is
-    written as a whole new version.
+    loans absent from the source stay; nothing is deleted. Both merged facts
+    become current together.
     """
-    def merge(name: str, build) -> None:
-        wh.write(name, upsert(wh.read(name), build(wh, t), ["loan_id"]))
-
     with wh.lock():
         extend_dimensions(wh, t)
-        in_parallel(lambda: merge("fact_originations", build_fact_originations),
-                    lambda: merge("fact_performance_snapshot", build_fact_performance))
+        wh.replace_facts({name: upsert(wh.read(name), build(wh, t), ["loan_id"]) for name, build in (
+            ("fact_originations", build_fact_originations), ("fact_performance_snapshot", build_fact_performance))}, as_of)
     return table_counts(wh)
 
 

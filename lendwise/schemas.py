@@ -62,11 +62,15 @@ SOURCE_DDL: dict[str, str] = {
         "settlement_percentage decimal(6,2), settlement_term string"
     ),
     "dump_lines": "file_name string, line_no int, line string",
+    "book_dump_lines": "file_name string, line_no int, line string",
     # Tables that exist only as dump text.
     "listing": "listing_id bigint, initial_list_status_id int, url string",
     "borrower": "borrower_id bigint, external_borrower_key string",
 }
 
+# Changed source rows: the row as it was at modified_at, or as it last was if it was deleted then.
+SOURCE_DDL |= {f"{name}_changes": f"{SOURCE_DDL[name]}, modified_at timestamp_ntz, deleted boolean"
+               for name in ("loan", "payment_status")}
 
 # Names of the code lists held in code_catalog, in a fixed order; a list's
 # position tags its ids in the combined lookup of all lists.

@@ -74,6 +74,26 @@ def write_table(frame: DataFrame, root: str, name: str, partition_by: list[str]
     return path
 
 
+def write_small_file(spark: SparkSession, path: str, text: str) -> None:
+    """Write a file that readers see whole or not at all: under a hidden name first, then renamed."""
+    folder, _, name = path.rpartition("/")
+    fs, hidden = _fs(spark, f"{folder}/.{name}")
+    out = fs.create(hidden)
+    out.write(bytearray(text.encode()))
+    out.close()
+    if not fs.rename(hidden, _fs(spark, path)[1]):
+        raise OSError(f"could not publish {path}")
+
+
+def read_small_file(spark: SparkSession, path: str) -> str:
+    fs, jpath = _fs(spark, path)
+    stream = fs.open(jpath)
+    try:
+        return spark.sparkContext._jvm.org.apache.commons.io.IOUtils.toString(stream, "UTF-8")
+    finally:
+        stream.close()
+
+
 def write_text_document(spark: SparkSession, frame: DataFrame, root: str, name: str) -> str:
     """Write a one-column string frame as text files of a new table version."""
     version = f"v{time.time_ns():020d}-{uuid.uuid4().hex[:8]}"

@@ -49,6 +49,12 @@ class SourceTables:
         self._frames[name] = frame
         return self
 
+    def with_tables(self, frames: dict[str, DataFrame]) -> "SourceTables":
+        """The same source with other content in the named tables."""
+        other = SourceTables(self.spark, self.folder, self.fmt)
+        other._frames = self._frames | frames
+        return other
+
     def __getattr__(self, name: str) -> DataFrame:
         if name.startswith("_"):
             raise AttributeError(name)

@@ -15,7 +15,7 @@ from lendwise.session import build_session
 SOURCE_TABLES = (
     "code_catalog", "application", "loan", "loan_terms", "applicant_financials",
     "application_address", "credit_history", "employment", "payment_status",
-    "hardship_case", "settlement_case", "dump_lines",
+    "hardship_case", "settlement_case", "dump_lines", "loan_changes", "payment_status_changes", "book_dump_lines",
 )
 
 
