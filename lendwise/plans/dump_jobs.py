@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lendwise.schemas import schema_of
-from lendwise.session import run_dir
+from lendwise.session import materialize, run_dir
 from lendwise.sources import storage
 from lendwise.sources.dumps import dump_tables, parse_table, statement_tuples
 from lendwise.sources.tables import SourceTables
@@ -45,7 +45,8 @@ def restore_tables(spark: SparkSession, lines: DataFrame, output_root: str,
     missing = [t for t in manifest if t not in present]
     if missing:
         raise MissingDumpError(f"no dump file for: {', '.join(missing)}")
-    tuples = statement_tuples(lines)
+    # Written once, so that no table's restore reads the text again.
+    tuples = materialize(spark, statement_tuples(lines), "dump-tuples")
     frames = []
     for table in manifest:
         path = storage.write_table(parse_table(lines, table, schema_of(table), tuples), output_root, table)
