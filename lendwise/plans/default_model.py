@@ -77,14 +77,14 @@ def origination_features(t: SourceTables) -> DataFrame:
     )
 
 
-def default_pipeline(reg_param: float = 0.01) -> Pipeline:
-    imputed = [f"{c}_i" for c in NUMERIC_FEATURES]
-    stages = [Imputer(inputCols=NUMERIC_FEATURES, outputCols=imputed, strategy="median")]
-    stages.append(StringIndexer(inputCols=CATEGORICAL_FEATURES, outputCols=[f"{c}_ix" for c in CATEGORICAL_FEATURES],
-                                handleInvalid="keep"))
-    stages.append(OneHotEncoder(inputCols=[f"{c}_ix" for c in CATEGORICAL_FEATURES],
-                                outputCols=[f"{c}_oh" for c in CATEGORICAL_FEATURES], handleInvalid="keep"))
-    stages.append(VectorAssembler(inputCols=imputed + [f"{c}_oh" for c in CATEGORICAL_FEATURES],
+def default_pipeline(numeric: list[str] = NUMERIC_FEATURES, categorical: list[str] = CATEGORICAL_FEATURES,
+                     reg_param: float = 0.01) -> Pipeline:
+    imputed = [f"{c}_i" for c in numeric]
+    stages = [Imputer(inputCols=numeric, outputCols=imputed, strategy="median")]
+    stages.append(StringIndexer(inputCols=categorical, outputCols=[f"{c}_ix" for c in categorical], handleInvalid="keep"))
+    stages.append(OneHotEncoder(inputCols=[f"{c}_ix" for c in categorical],
+                                outputCols=[f"{c}_oh" for c in categorical], handleInvalid="keep"))
+    stages.append(VectorAssembler(inputCols=imputed + [f"{c}_oh" for c in categorical],
                                   outputCol="raw", handleInvalid="keep"))
     stages.append(StandardScaler(inputCol="raw", outputCol="features", withMean=False, withStd=True))
     stages.append(LogisticRegression(featuresCol="features", labelCol="label", regParam=reg_param,
