@@ -13,7 +13,7 @@ import hashlib
 import json
 import unicodedata
 from collections.abc import Iterator
-from functools import lru_cache
+from functools import cached_property, lru_cache
 
 import numpy as np
 import pyarrow as pa
@@ -25,7 +25,7 @@ from lendwise.llm.words import LOWER_ASCII, RangeHashes, TextChunk, text_chunks
 
 # The most words and arcs a task remembers; both tables start anew beyond, and with each task.
 WORD_LIMIT = 50_000
-ARC_LIMIT = 200_000
+ARC_LIMIT = 50_000
 
 _NEVER = float("inf")
 # Stands for the word end while a word is read.
@@ -132,10 +132,15 @@ class WordTokenizer:
         self.automaton.labels.update({i: token for token, i in self.specials.items()})
         self._special = regex.compile("(" + "|".join(map(regex.escape, self.specials)) + ")") if self.specials else None
         self._words = regex.compile(spec["pre_tokenizer"]["pretokenizers"][0]["pattern"]["Regex"])
-        self._splitter = Tokenizer.from_str(definition)
+        self._definition = definition
         self._symbols = byte_symbols()
         self._known: dict[str, tuple[int, str, str]] = {}
 
+    @cached_property
+    def _splitter(self) -> Tokenizer:
+        """The library's tokenizer; it is large, and few texts need it."""
+        return Tokenizer.from_str(self._definition)
+
     def forget(self) -> None:
         """Clear what was remembered of earlier texts."""
         self._known.clear()
