@@ -6,18 +6,19 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from lendwise.schemas import CATALOGS
-from lendwise.sources.tables import SourceTables, code_list_key
+from lendwise.sources.tables import GROWING_LISTS, SourceTables, code_list_key
 
 
 def decode(frame: DataFrame, tables: SourceTables, catalog: str, id_col: str,
            out_col: str, keep_id: bool = True) -> DataFrame:
     """Left-join the code of ``frame[id_col]`` from code list ``catalog`` as ``out_col``.
 
-    A NULL or unmatched id gives NULL. The code list is small and fixed, so the
-    join is a broadcast hash join that runs inside the probe side's stage.
+    A NULL or unmatched id gives NULL. Most code lists are small and fixed, so the
+    join is a broadcast hash join that runs inside the probe side's stage; a growing
+    list is broadcast only while it is small.
     """
     tag = f"__{out_col}_list_key"
-    if catalog in CATALOGS:
+    if catalog in CATALOGS and catalog not in GROWING_LISTS:
         codes = tables.code_lookup().select(F.col("list_key").alias(tag), F.col("code").alias(out_col))
         condition = code_list_key(catalog, F.col(id_col)) == F.col(tag)
     else:

@@ -5,12 +5,14 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from lendwise.operators.broadcast import MAX_BROADCAST_ROWS, fits_broadcast
+from lendwise.operators.broadcast import MAX_BROADCAST_ROWS, broadcast_if_small, fits_broadcast
 from lendwise.schemas import CATALOGS, schema_of
 
 # Ids of different code lists are told apart in the combined lookup by the
 # list's position, shifted above the 32-bit id range.
 _LIST_SHIFT = 1 << 32
+# Lists that grow with the book. They stay out of the combined lookup, so that it can always be broadcast.
+GROWING_LISTS = ("emp_title",)
 
 
 def code_list_key(catalog: str, code_id: F.Column) -> F.Column:
@@ -65,18 +67,19 @@ class SourceTables:
     @property
     def catalog_is_small(self) -> bool:
         if self._catalog_small is None:
-            self._catalog_small = fits_broadcast(self.table("code_catalog"), MAX_BROADCAST_ROWS)
+            bounded = self.table("code_catalog").filter(~F.col("catalog").isin(*GROWING_LISTS))
+            self._catalog_small = fits_broadcast(bounded, MAX_BROADCAST_ROWS)
         return self._catalog_small
 
     def code_lookup(self) -> DataFrame:
-        """All code lists as one frame ``(list_key, code, parent_id, years)``.
+        """All code lists but the growing ones as one frame ``(list_key, code, parent_id, years)``.
 
         Every decode of a plan joins this same frame, so Spark broadcasts it
         once and reuses the exchange for all of them.
         """
         if self._lookup is None:
             position = F.array_position(F.array(*[F.lit(c) for c in CATALOGS]), F.col("catalog"))
-            frame = self.table("code_catalog").filter(position > 0).select(
+            frame = self.table("code_catalog").filter((position > 0) & ~F.col("catalog").isin(*GROWING_LISTS)).select(
                 (position.cast("long") * F.lit(_LIST_SHIFT) + F.col("code_id").cast("long")).alias("list_key"),
                 "code", "parent_id", "years")
             self._lookup = F.broadcast(frame) if self.catalog_is_small else frame
@@ -89,4 +92,6 @@ class SourceTables:
             .filter(F.col("catalog") == F.lit(catalog))
             .select("code_id", "code", *extra)
         )
+        if catalog in GROWING_LISTS:
+            return broadcast_if_small(frame)
         return F.broadcast(frame) if self.catalog_is_small else frame

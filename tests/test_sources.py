@@ -4,6 +4,8 @@ from __future__ import annotations
 
 import os
 
+from lendwise.operators.broadcast import MAX_BROADCAST_ROWS
+from lendwise.operators.decode import decode
 from lendwise.schemas import SOURCE_DDL, schema_of
 from lendwise.sources import jdbc, storage
 from lendwise.sources.tables import SourceTables
@@ -35,3 +37,16 @@ def test_versions_become_current_only_when_complete(spark, tmp_path):
     assert storage.read_table(spark, root, "t").count() == 3
     storage.write_table(spark.range(5), root, "t")
     assert storage.read_table(spark, root, "t").count() == 5
+
+
+def test_a_huge_list_of_employer_titles_leaves_other_lookups_broadcast(spark, small_dir):
+    t = SourceTables(spark, small_dir)
+    # Made-up employer titles, more than may be broadcast.
+    titles = spark.range(MAX_BROADCAST_ROWS + 1).selectExpr(
+        "'emp_title' AS catalog", "cast(id AS int) AS code_id", "concat('title ', id) AS code",
+        "cast(NULL AS int) AS parent_id", "cast(NULL AS tinyint) AS years")
+    t = t.with_tables({"code_catalog": t.code_catalog.union(titles)})
+    assert t.catalog_is_small
+    assert t.code_lookup().count() == SourceTables(spark, small_dir).code_lookup().count()
+    people = spark.createDataFrame([(7,), (None,)], "emp_title_id int")
+    assert {r.title for r in decode(people, t, "emp_title", "emp_title_id", "title").collect()} == {"title 7", None}
