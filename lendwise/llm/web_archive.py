@@ -12,6 +12,7 @@ import hashlib
 import html
 import re
 import uuid
+import zlib
 from collections.abc import Iterator
 
 import pandas as pd
@@ -49,13 +50,47 @@ def parse_http(block: bytes) -> tuple[str, list[tuple[str, str]], bytes]:
     return status, [(k.strip(), v.strip()) for k, _, v in (line.partition(":") for line in lines)], body
 
 
+def join_chunks(body: bytes) -> bytes:
+    """Undo chunked transfer; a body that doesn't begin with a chunk was stored without its chunk sizes."""
+    parts, at = [], 0
+    while size := re.compile(rb"([0-9a-fA-F]{1,8})[ \t]*(?:;[^\r\n]*)?\r\n").match(body, at):
+        start, n = size.end(), int(size[1], 16)
+        parts.append(body[start:start + n])
+        at = start + n + 2
+        if not n:
+            break
+    return b"".join(parts) if parts else body
+
+
+def decode_body(headers: list[tuple[str, str]], body: bytes) -> bytes:
+    """The body as its page was written: chunks joined, gzip and deflate undone.
+
+    What can't be decoded comes out empty; of a compressed body that was cut off, the part that is there stays.
+    """
+    values = {k.lower(): v.lower() for k, v in headers}
+    if "chunked" in values.get("transfer-encoding", ""):
+        body = join_chunks(body)
+    for coding in reversed([c.strip() for c in values.get("content-encoding", "").split(",")]):
+        if coding in ("gzip", "x-gzip", "deflate"):
+            # Some servers send deflate data without the zlib header.
+            wrapped = coding != "deflate" or body[:1] in (b"\x78", b"\x58", b"\x38")
+            try:
+                body = zlib.decompressobj(47 if wrapped else -15).decompress(body)
+            except zlib.error:
+                return b""
+        elif coding not in ("", "identity"):
+            return b""
+    return body
+
+
 def derive_records(responses: DataFrame) -> DataFrame:
     """Build the derived records of ``responses(record_id, target_uri, warc_date, block, block_digest, payload_digest)``.
 
     Returns rows of ``RECORD``. Ids follow from the response's id and the record
     type, so a repeated run gives the same ones; repeated responses give repeated
     records. Missing digests are computed. A null block counts as empty and gives
-    metadata only, as does a body that is neither HTML nor plain text.
+    metadata only, as does a body that is neither HTML nor plain text or can't be
+    decoded. Links and text are taken from the decoded body, digests from the stored one.
     """
     columns = ["record_id", "target_uri", "warc_date", "block", "block_digest", "payload_digest"]
 
@@ -71,6 +106,7 @@ def _derive_one(record_id, target_uri, warc_date, block, block_digest, payload_d
     block = bytes(block or b"")
     status, headers, body = parse_http(block)
     block_digest, payload_digest = block_digest or digest(block), payload_digest or digest(body)
+    body = decode_body(headers, body)
     kind = next((v for k, v in headers if k.lower() == "content-type"), "text/html")
     charset = _CHARSET.search(kind)
     try:
