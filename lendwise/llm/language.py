@@ -22,7 +22,7 @@ from lendwise.llm.words import LOWER_ASCII, text_chunks
 TRAINING_DOCUMENTS = 60
 TRAINING_PIECES = 6
 PIECE_CHARACTERS = 50
-# Texts are parsed in blocks of this many bytes, all blocks of a chunk in step.
+# Texts are parsed in blocks of this many bytes, all blocks of a chunk in step. The counts don't depend on it.
 BLOCK_BYTES = 256
 
 _LETTERS = np.array([chr(b).isalpha() or b >= 128 for b in range(256)])
@@ -66,27 +66,45 @@ class CrossParser:
     def costs_of(self, column: pa.Array):
         """Yield (first row, matrix of costs with one row per text and one column per language)."""
         for chunk in text_chunks(column):
-            sizes = np.diff(chunk.offsets)
-            blocks = -(-sizes // BLOCK_BYTES)
-            text = np.repeat(np.arange(len(chunk)), blocks)
-            nth = np.arange(len(text)) - np.repeat(np.cumsum(blocks) - blocks, blocks)
-            start = chunk.offsets[text] + nth * BLOCK_BYTES
-            length = np.minimum(chunk.offsets[text + 1] - start, BLOCK_BYTES)
-            order = np.argsort(-length, kind="stable")
-            text, start, length = text[order], start[order], length[order]
-            symbols = self.symbols[chunk.data]
-            pieces = np.ones((len(self.languages), len(text)), np.int64)
-            state = np.repeat(self.roots[:, None], len(text), axis=1)
-            active = np.searchsorted(-length, -np.arange(BLOCK_BYTES))
-            for step in range(BLOCK_BYTES):
-                n = active[step]
-                if not n:
-                    break
-                found = self.table[state[:, :n] + symbols[start[:n] + step]]
-                pieces[:, :n] += found & 1
-                state[:, :n] = found >> 1
-            yield chunk.first_row, np.stack(
-                [np.bincount(text, p, len(chunk)) * c for p, c in zip(pieces, self.costs)], axis=1)
+            pieces = self.count_pieces(self.symbols[chunk.data], chunk.offsets)
+            yield chunk.first_row, (pieces * self.costs[:, None]).T
+
+    def count_pieces(self, symbols: np.ndarray, offsets: np.ndarray) -> np.ndarray:
+        """Pieces that each text is cut into, one row per language; an empty text is one piece.
+
+        All blocks are parsed at once as if each began a text. Those whose
+        predecessor ended elsewhere are parsed again from there. Few ends change
+        by that, as two parses soon begin a piece at the same place.
+        """
+        blocks = -(-np.diff(offsets) // BLOCK_BYTES)
+        text = np.repeat(np.arange(len(blocks)), blocks)
+        nth = np.arange(len(text)) - np.repeat(np.cumsum(blocks) - blocks, blocks)
+        start = offsets[text] + nth * BLOCK_BYTES
+        length = np.minimum(offsets[text + 1] - start, BLOCK_BYTES)
+        begin = np.repeat(self.roots[:, None], len(text), axis=1)
+        begun, end = self._parse(symbols, start, length, begin)
+        later = np.flatnonzero(nth)
+        while len(later):
+            begin[:, later] = end[:, later - 1]
+            begun[:, later], end[:, later] = self._parse(symbols, start[later], length[later], begin[:, later])
+            stale = np.zeros(len(text) + 1, bool)
+            stale[1:-1] = (begin[:, 1:] != end[:, :-1]).any(axis=0) & (nth[1:] > 0)
+            # A block waits while the one before it may still change.
+            later = np.flatnonzero(stale[1:-1] & ~stale[:-2]) + 1
+        return np.stack([1 + np.bincount(text, row, len(blocks)) for row in begun])
+
+    def _parse(self, symbols: np.ndarray, start: np.ndarray, length: np.ndarray, state: np.ndarray):
+        """Read blocks in step from the given states: pieces begun in each block, and the states at its end."""
+        order = np.argsort(-length, kind="stable")
+        start, length, state = start[order], length[order], state[:, order]
+        begun = np.zeros(state.shape, np.int64)
+        active = np.searchsorted(-length, -np.arange(BLOCK_BYTES))
+        for step, n in enumerate(active[active > 0]):
+            found = self.table[state[:, :n] + symbols[start[:n] + step]]
+            begun[:, :n] += found & 1
+            state[:, :n] = found >> 1
+        back = np.argsort(order)
+        return begun[:, back], state[:, back]
 
 
 def suffix_automaton(symbols: list[int]) -> list[dict[int, int]]:

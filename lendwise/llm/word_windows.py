@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import re
 import string
 
 from pyspark.sql import Column
@@ -9,6 +10,7 @@ from pyspark.sql import functions as F
 
 # Anything but ASCII letters and digits and non-ASCII characters parts words.
 _BETWEEN_WORDS = r"[\x00-\x2F\x3A-\x60\x7B-\x7F]+"
+_TO_LOWER = str.maketrans(string.ascii_uppercase, string.ascii_lowercase)
 
 
 def lower_ascii(text: Column) -> Column:
@@ -22,6 +24,11 @@ def words_of(text: Column) -> Column:
     return F.array_remove(F.split(lower_ascii(F.coalesce(text, F.lit(""))), _BETWEEN_WORDS), "")
 
 
+def count_words(text: str) -> int:
+    """How many words ``words_of`` finds in a text."""
+    return sum(word != "" for word in re.split(_BETWEEN_WORDS, text.translate(_TO_LOWER)))
+
+
 def each_place(words: Column, *offsets: int) -> Column:
     """Generate ``(place, at)`` per word: its place from 0, and the words at the offsets from it as ``at.w<offset>``.
 
