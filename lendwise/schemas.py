@@ -170,14 +170,20 @@ def _not_null(table: str, *columns: str) -> list[ColumnRule]:
     return [ColumnRule(table, c, "not_null") for c in columns]
 
 
-def _decimal_ranges() -> list[ColumnRule]:
-    """The range of every declared decimal column, read from the declarations above."""
+_INTEGER_BITS = {"tinyint": 8, "smallint": 16, "int": 32}
+
+
+def _number_ranges() -> list[ColumnRule]:
+    """The range of every declared number column of a table with a key, read from the declarations above."""
     rules = []
-    for table, ddl in SOURCE_DDL.items():
-        for name, p, sc in re.findall(r"(\w+) decimal\((\d+),(\d+)\)", ddl):
-            p, sc = int(p), int(sc)
-            bound = 10 ** (p - sc) - 10 ** (-sc)
-            rules.append(ColumnRule(table, name, "range", f"decimal({p},{sc})", -bound, bound))
+    for table in dict.fromkeys(name for name, _ in PRIMARY_KEYS):
+        for name, kind, p, sc in re.findall(r"(\w+) (decimal|int|smallint|tinyint)\b(?:\((\d+),(\d+)\))?", SOURCE_DDL[table]):
+            if kind == "decimal":
+                bound = 10 ** (int(p) - int(sc)) - 10 ** (-int(sc))
+                rules.append(ColumnRule(table, name, "range", f"decimal({p},{sc})", -bound, bound))
+            else:
+                bound = 1 << (_INTEGER_BITS[kind] - 1)
+                rules.append(ColumnRule(table, name, "range", kind, -bound, bound - 1))
     return rules
 
 
@@ -217,7 +223,7 @@ COLUMN_RULES: list[ColumnRule] = [
     *_not_null("code_catalog", "catalog", "code_id", "code"),
     *[_width("code_catalog", "code", kind, n, catalog) for catalog, (kind, n) in CODE_WIDTHS.items()],
     ColumnRule("code_catalog", "code", "range", "term: tinyint", -128, 127, catalog="term"),
-    *[r for r in _decimal_ranges() if r.table not in ("listing", "borrower")],
+    *_number_ranges(),
 ]
 
 

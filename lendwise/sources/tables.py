@@ -46,6 +46,10 @@ class SourceTables:
             )
         return self._frames[name]
 
+    def as_stored(self, name: str) -> DataFrame:
+        """The table with the types of its files, so that values too large for their declared type can be seen."""
+        return self._frames[name] if name in self._frames else self.spark.read.format(self.fmt).load(self.path(name))
+
     def override(self, name: str, frame: DataFrame) -> "SourceTables":
         """Use ``frame`` in place of the stored table (same columns)."""
         self._frames[name] = frame

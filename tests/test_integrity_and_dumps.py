@@ -65,6 +65,19 @@ def test_column_audit_reports_every_rule(spark, medium_dir):
     assert by_rule[("application", "application_id", "not_null")].violations == 0
 
 
+def test_column_audit_finds_numbers_beyond_their_type(spark, small_dir):
+    # Made-up credit lines, stored in wider columns than declared.
+    t = SourceTables(spark, small_dir)
+    names = t.credit_history.columns
+    rows = [{"application_id": i, "pub_rec": pub_rec, "revol_bal": revol_bal}
+            for i, (pub_rec, revol_bal) in enumerate([(32767, 1 << 31), (32768, -(1 << 31)), (-32769, None)])]
+    wide = spark.createDataFrame(rows, "application_id long, pub_rec long, revol_bal long")
+    wide = wide.select(*[F.col(c) if c in wide.columns else F.lit(None).cast("long").alias(c) for c in names])
+    found = {r.column_name: r.violations for r in I.audit_columns(t.with_tables({"credit_history": wide})).collect()
+             if r.table_name == "credit_history" and r.rule == "range"}
+    assert (found["pub_rec"], found["revol_bal"], found["total_acc"]) == (2, 1, 0)
+
+
 def test_delete_rules(spark):
     # Made-up rows: application 1 keeps loan 11 after the request, application 2 loses its only loan.
     app = spark.createDataFrame([(1,), (2,), (3,)], "application_id bigint")
