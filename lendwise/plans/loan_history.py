@@ -24,6 +24,11 @@ def _month_number(date: str) -> F.Column:
     return F.year(date) * 12 + F.month(date) - 1
 
 
+def month_start(month: str) -> F.Column:
+    """First day of a month given by its number."""
+    return F.make_date(F.floor(F.col(month) / 12).cast("int"), F.col(month) % 12 + 1, F.lit(1))
+
+
 def _valid_history(t: SourceTables) -> DataFrame:
     history = t.spark.read.parquet(t.path("payment_history"))
     return history.filter(is_valid_date(F.col("snapshot_date"))).withColumn("month", _month_number("snapshot_date"))
@@ -62,11 +67,8 @@ def delinquency_episodes(spark: SparkSession, folder: str) -> DataFrame:
         F.min("month").alias("first"), F.max("month").alias("last"), F.max("days_past_due").alias("worst_days"),
         F.max(F.struct("month", "next_status")).getField("next_status").alias("after"))
 
-    def first_day(month: str) -> F.Column:
-        return F.make_date(F.floor(F.col(month) / 12).cast("int"), F.col(month) % 12 + 1, F.lit(1))
-
     return runs.select(
-        "loan_id", first_day("first").alias("start_month"), first_day("last").alias("end_month"),
+        "loan_id", month_start("first").alias("start_month"), month_start("last").alias("end_month"),
         (F.col("last") - F.col("first") + 1).cast("int").alias("months"), F.col("worst_days").cast("int").alias("worst_days"),
         F.when(F.col("after") == "Charged Off", "charged_off")
         .when(F.col("after").isin("Current", "Fully Paid"), "cured").otherwise("open").alias("outcome"))
@@ -126,7 +128,7 @@ def segment_concentration(spark: SparkSession, folder: str) -> DataFrame:
 
 # -- DuckDB statements of the same reports -------------------------------------
 
-_MONTHLY_SQL = """
+MONTHLY_SQL = """
 WITH codes AS (SELECT DISTINCT code_id, code FROM code_catalog WHERE catalog = 'loan_status'),
 h AS (
   SELECT DISTINCT p.loan_id, p.snapshot_date, p.days_past_due, COALESCE(c.code, 'Unspecified') AS status,
@@ -137,7 +139,7 @@ h AS (
 s AS (SELECT * FROM h QUALIFY row_number() OVER (PARTITION BY loan_id, m ORDER BY snapshot_date DESC) = 1)
 """
 
-ROLL_RATE_MATRIX_SQL = _MONTHLY_SQL + """
+ROLL_RATE_MATRIX_SQL = MONTHLY_SQL + """
 , moves AS (
   SELECT (a.m // 12)::INTEGER AS year, a.status AS from_status, b.status AS to_status, count(*) AS moves
   FROM s a JOIN s b ON a.loan_id = b.loan_id AND b.m = a.m + 1 GROUP BY ALL
@@ -145,7 +147,7 @@ ROLL_RATE_MATRIX_SQL = _MONTHLY_SQL + """
 SELECT *, moves / sum(moves) OVER (PARTITION BY year, from_status) AS rate FROM moves
 """
 
-DELINQUENCY_EPISODES_SQL = _MONTHLY_SQL + """
+DELINQUENCY_EPISODES_SQL = MONTHLY_SQL + """
 , late AS (
   SELECT *, m - row_number() OVER (PARTITION BY loan_id ORDER BY m) AS run FROM s
   WHERE status IN ('In Grace Period', 'Late (16-30 days)', 'Late (31-120 days)', 'Default')
@@ -158,7 +160,7 @@ SELECT e.loan_id, make_date(a // 12, a % 12 + 1, 1) AS start_month, make_date(z
 FROM e LEFT JOIN s n ON n.loan_id = e.loan_id AND n.m = e.z + 1
 """
 
-VINTAGE_DEFAULT_CURVE_SQL = _MONTHLY_SQL + """
+VINTAGE_DEFAULT_CURVE_SQL = MONTHLY_SQL + """
 , l AS (SELECT DISTINCT loan_id, application_id, decision_date FROM loan WHERE decision_date > DATE '0001-01-01'),
 x AS (
   SELECT h.loan_id, year(a.application_date)::INTEGER AS cohort, h.status,
