@@ -12,14 +12,14 @@ import argparse
 import inspect
 import sys
 
-from lendwise.plans import (allocation, change_load, default_model, dump_jobs, dumped_book, early_warning, headlines,
-                            integrity, loan_history, portfolio, reconciliation, risk_reports, source_summaries, views,
-                            warehouse_jobs)
+from lendwise.plans import (allocation, change_load, default_model, dump_jobs, dumped_book, early_warning, forecasts,
+                            headlines, integrity, limited_allocation, loan_history, loan_timeline, portfolio,
+                            reconciliation, risk_reports, source_summaries, views, warehouse_jobs)
 from lendwise.streaming import intake, payment_state
 
 JOB_MODULES = (risk_reports, headlines, portfolio, source_summaries, views, integrity, dump_jobs, default_model,
                warehouse_jobs, allocation, loan_history, change_load, dumped_book, reconciliation, early_warning,
-               intake, payment_state)
+               limited_allocation, loan_timeline, forecasts, intake, payment_state)
 
 
 def jobs() -> dict[str, object]:

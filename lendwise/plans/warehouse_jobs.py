@@ -284,23 +284,28 @@ WAREHOUSE_KEYS = [
 
 
 def audit_warehouse_references(wh: W.Warehouse) -> DataFrame:
-    """Orphan rows and values of every fact-to-dimension reference; NULL keys are allowed."""
-    frames = []
-    for table, column, parent, key, dimension in FACT_REFERENCES:
-        child = wh.read(table).select(F.col(column).alias("__v")).filter(F.col("__v").isNotNull())
-        keys = wh.read(parent)
-        if dimension is not None:
-            keys = keys.filter(F.col("dimension") == dimension)
-        parent_keys = keys.select(F.col(key).alias("__v"))
-        # Code dimensions are bounded by their code lists; the calendar and locations are size-checked.
-        parent_keys = F.broadcast(parent_keys) if dimension is not None else broadcast_if_small(parent_keys)
-        orphans = child.join(parent_keys, "__v", "left_anti")
-        label = parent if dimension is None else f"dim_{dimension}"
-        frames.append(orphans.agg(F.count(F.lit(1)).alias("orphan_rows"),
-                                  F.count_distinct("__v").alias("orphan_values")).select(
-            F.lit(f"{table}.{column}").alias("child"), F.lit(label).alias("parent"), "orphan_rows",
-            "orphan_values"))
-    return reduce(lambda a, b: a.unionByName(b), frames)
+    """Orphan rows and values of every fact-to-dimension reference; NULL keys are allowed.
+
+    Each table is read once for all its references, and counted per value
+    before the join, so that no more rows than dimension members are shuffled.
+    """
+    named = [(table, f"{table}.{column}", column, parent if dimension is None else f"dim_{dimension}")
+             for table, column, parent, _, dimension in FACT_REFERENCES]
+    used = []
+    for table in dict.fromkeys(edge[0] for edge in named):
+        edges = [edge for edge in named if edge[0] == table]
+        stacked = ", ".join(f"'{child}', '{parent}', CAST(`{column}` AS BIGINT)" for _, child, column, parent in edges)
+        used.append(wh.read(table).selectExpr(f"stack({len(edges)}, {stacked}) AS (child, parent, value)"))
+    union = lambda frames: reduce(lambda a, b: a.unionByName(b), frames)
+    used = union(used).filter(F.col("value").isNotNull()).groupBy("child", "parent", "value").agg(F.count(F.lit(1)).alias("n"))
+    members = [wh.read("dim_code").select(F.concat(F.lit("dim_"), "dimension").alias("parent"), F.col("member_key").cast("long").alias("value"))]
+    members += [wh.read(parent).select(F.lit(parent).alias("parent"), F.col(key).cast("long").alias("value"))
+                for parent, key in dict.fromkeys((ref[2], ref[3]) for ref in FACT_REFERENCES if ref[4] is None)]
+    orphans = used.join(union(members), ["parent", "value"], "left_anti").groupBy("child").agg(
+        F.sum("n").alias("orphan_rows"), F.count(F.lit(1)).alias("orphan_values"))
+    every = wh.spark.createDataFrame([(child, parent) for _, child, _, parent in named], "child string, parent string")
+    return every.join(orphans, "child", "left").select(
+        "child", "parent", *[F.coalesce(c, F.lit(0)).alias(c) for c in ("orphan_rows", "orphan_values")])
 
 
 def audit_warehouse_keys(wh: W.Warehouse) -> DataFrame:
