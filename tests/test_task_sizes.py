@@ -14,7 +14,7 @@ def plan_of(frame):
     return frame._jdf.queryExecution().toString()
 
 
-@pytest.mark.parametrize("audit, sql", [(I.reference_audit, I.REFERENCE_AUDIT_SQL)])
+@pytest.mark.parametrize("audit, sql", [(I.key_audit, I.KEY_AUDIT_SQL), (I.reference_audit, I.REFERENCE_AUDIT_SQL)])
 def test_audits_deal_keys_by_their_number(spark, small_dir, monkeypatch, audit, sql):
     monkeypatch.setattr(spread, "ROWS_PER_TASK", 100)
     found = audit(spark, small_dir)
