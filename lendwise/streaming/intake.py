@@ -34,6 +34,12 @@ def intake_stream(spark: SparkSession, source_path: str, files_per_batch: int |
     return apps.unionByName(pairs)
 
 
+def add_months(base: DataFrame, deltas: DataFrame) -> DataFrame:
+    """Sums per month in one partition; many tasks add, and only their sums meet in one."""
+    return base.unionByName(deltas).groupBy("month_start").agg(
+        F.sum("applications").alias("applications"), F.sum("borrowers").alias("borrowers")).repartition(1)
+
+
 def _merge_batch(output_root: str):
     def merge(batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
@@ -43,9 +49,7 @@ def _merge_batch(output_root: str):
         base_path = storage.latest_batch_version(spark, output_root, RESULT, before=batch_id)
         base = (spark.read.schema(RESULT_DDL).parquet(base_path) if base_path
                 else spark.createDataFrame([], RESULT_DDL))
-        merged = base.unionByName(deltas).groupBy("month_start").agg(
-            F.sum("applications").alias("applications"), F.sum("borrowers").alias("borrowers"))
-        storage.write_batch_version(merged.coalesce(1), output_root, RESULT, batch_id)
+        storage.write_batch_version(add_months(base, deltas), output_root, RESULT, batch_id)
     return merge
 
 

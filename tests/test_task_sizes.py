@@ -7,6 +7,7 @@ import pytest
 from lendwise.operators import spread
 from lendwise.plans import integrity as I
 from lendwise.sources.tables import SourceTables
+from lendwise.streaming import intake
 from tests.conftest import assert_same_rows
 
 
@@ -22,3 +23,12 @@ def test_audits_deal_keys_by_their_number(spark, small_dir, monkeypatch, audit,
     dealt = [int(n) for n in re.findall(r"(\d+)\), REPARTITION_BY_NUM", plan_of(found))]
     assert dealt and max(dealt) >= tasks > 1
     assert_same_rows(found, small_dir, sql)
+
+
+def test_months_are_summed_before_they_meet_in_one_task(spark):
+    # Made-up counts of two months.
+    rows = spark.createDataFrame([("2020-01-01", 2, 1), ("2020-01-01", 3, 1), ("2020-02-01", 1, 1)], "m string, applications long, borrowers long")
+    rows = rows.selectExpr("CAST(m AS DATE) AS month_start", "applications", "borrowers")
+    summed = intake.add_months(rows.limit(0), rows)
+    assert "Coalesce" not in plan_of(summed) and summed.rdd.getNumPartitions() == 1
+    assert sorted((str(r.month_start), r.applications, r.borrowers) for r in summed.collect()) == [("2020-01-01", 5, 2), ("2020-02-01", 1, 1)]
