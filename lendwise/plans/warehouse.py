@@ -144,10 +144,13 @@ class Warehouse:
         return self.spark.read.schema(schema(name)).parquet(*paths) if paths else self.spark.createDataFrame([], schema(name))
 
     def stage(self, name: str, frame: DataFrame, parts: int | None = None) -> dict:
-        """Write rows of a fact without publishing them; returns what a commit says about them."""
+        """Write rows of a fact without publishing them; returns what a commit says about them.
+
+        A large part is written by several tasks, each with a file of its own.
+        """
         parts = parts or self.fact_parts
         frame = frame.select(*_columns(name)).withColumn("part", part_of_loan(parts))
-        path = storage.write_table(frame.repartition(parts, "part"), self.root, name, partition_by=["part"])
+        path = storage.write_table(frame.hint("rebalance", F.col("part")), self.root, name, partition_by=["part"])
         filled = [c.removeprefix("part=") for c in storage.list_children(self.spark, path) if c.startswith("part=")]
         return {"parts": parts, "versions": dict.fromkeys(filled, path.rpartition("/")[2])}
 

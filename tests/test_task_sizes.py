@@ -1,11 +1,13 @@
 """Work that grows with the book is dealt over more tasks, with the same results."""
 
+import os
 import re
 
 import pytest
 
 from lendwise.operators import spread
 from lendwise.plans import integrity as I
+from lendwise.plans import warehouse as W
 from lendwise.sources.tables import SourceTables
 from lendwise.streaming import intake
 from tests.conftest import assert_same_rows
@@ -25,6 +27,22 @@ def test_audits_deal_keys_by_their_number(spark, small_dir, monkeypatch, audit,
     assert_same_rows(found, small_dir, sql)
 
 
+def test_a_large_part_of_a_fact_is_written_by_several_tasks(spark, tmp_path):
+    wh = W.Warehouse(spark, str(tmp_path), fact_parts=2)
+    before = spark.conf.get("spark.sql.adaptive.advisoryPartitionSizeInBytes")
+    spark.conf.set("spark.sql.adaptive.advisoryPartitionSizeInBytes", "20k")
+    try:
+        ids = spark.range(0, 40_000, 1, 8).selectExpr("id AS loan_id", "hash(id) AS requested_amount")
+        empty = spark.createDataFrame([], W.schema("fact_originations"))
+        wh.write("fact_originations", empty.unionByName(ids, allowMissingColumns=True))
+    finally:
+        spark.conf.set("spark.sql.adaptive.advisoryPartitionSizeInBytes", before)
+    for part, version in wh.commit()["facts"]["fact_originations"]["versions"].items():
+        folder = tmp_path / "fact_originations" / version / f"part={part}"
+        assert len([f for f in os.listdir(folder) if f.endswith(".parquet")]) > 1
+    assert wh.read("fact_originations").select("loan_id").distinct().count() == 40_000
+
+
 def test_months_are_summed_before_they_meet_in_one_task(spark):
     # Made-up counts of two months.
     rows = spark.createDataFrame([("2020-01-01", 2, 1), ("2020-01-01", 3, 1), ("2020-02-01", 1, 1)], "m string, applications long, borrowers long")
