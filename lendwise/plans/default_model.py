@@ -9,7 +9,7 @@ regression; imputation, encoding and scaling are fitted on training rows only.
 
 from __future__ import annotations
 
-from pyspark.ml import Pipeline
+from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.feature import Imputer, OneHotEncoder, StandardScaler, StringIndexer, VectorAssembler
 from pyspark.ml.functions import vector_to_array
@@ -18,6 +18,7 @@ from pyspark.sql import functions as F
 
 from lendwise.operators.decode import decode_many
 from lendwise.operators.grain import one_row_per_key
+from lendwise.operators.spread import spread
 from lendwise.sources.tables import SourceTables
 
 NUMERIC_FEATURES = [
@@ -27,6 +28,9 @@ NUMERIC_FEATURES = [
 ]
 CATEGORICAL_FEATURES = ["purpose", "home_ownership", "verification_status", "application_type"]
 
+# The regression keeps its training rows in memory as vectors, so a task gets this many.
+TRAINING_ROWS_PER_TASK = 100_000
+
 LABELS = {"Fully Paid": 0, "Charged Off": 1, "Default": 1}
 
 
@@ -92,6 +96,14 @@ def default_pipeline(numeric: list[str] = NUMERIC_FEATURES, categorical: list[st
     return Pipeline(stages=stages)
 
 
+def fit_in_parts(pipeline: Pipeline, train: DataFrame) -> PipelineModel:
+    """Fit a pipeline whose last stage learns from training rows dealt evenly over tasks."""
+    *preparing, learner = pipeline.getStages()
+    prepared = Pipeline(stages=preparing).fit(train)
+    dealt = spread(train, train.count(), rows_per_task=TRAINING_ROWS_PER_TASK)
+    return PipelineModel([*prepared.stages, learner.fit(prepared.transform(dealt))])
+
+
 def train_and_score(features: DataFrame, holdout: Column) -> DataFrame:
     """Fit on labeled rows outside ``holdout`` and score labeled rows inside it.
 
@@ -100,7 +112,7 @@ def train_and_score(features: DataFrame, holdout: Column) -> DataFrame:
     labeled = features.filter(F.col("label").isNotNull()).withColumn("__holdout", holdout)
     train = labeled.filter(~F.col("__holdout"))
     test = labeled.filter(F.col("__holdout"))
-    model = default_pipeline().fit(train)
+    model = fit_in_parts(default_pipeline(), train)
     scored = model.transform(test)
     return scored.select("loan_id", F.col("label").cast("int").alias("label"),
                          vector_to_array("probability")[1].alias("probability"))

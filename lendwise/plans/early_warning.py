@@ -11,7 +11,7 @@ from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from lendwise.plans.default_model import CATEGORICAL_FEATURES, NUMERIC_FEATURES, default_pipeline, origination_features
+from lendwise.plans.default_model import CATEGORICAL_FEATURES, NUMERIC_FEATURES, default_pipeline, fit_in_parts, origination_features
 from lendwise.plans.loan_history import monthly_states
 from lendwise.session import materialize
 from lendwise.sources.tables import SourceTables
@@ -64,7 +64,8 @@ def warn_early(spark: SparkSession, t: SourceTables, year: int, month: int) -> D
         return score.select("loan_id", "label", F.lit(0.0).alias("probability"))
     # A column without any value in the training months can't be imputed.
     filled = train.agg(*(F.count(c).alias(c) for c in NUMERIC_FEATURES)).first().asDict()
-    model = default_pipeline([*(c for c in NUMERIC_FEATURES if filled[c]), *RECORD_FEATURES], [*CATEGORICAL_FEATURES, "status"]).fit(train)
+    model = fit_in_parts(default_pipeline([*(c for c in NUMERIC_FEATURES if filled[c]), *RECORD_FEATURES],
+                                          [*CATEGORICAL_FEATURES, "status"]), train)
     return model.transform(score).select("loan_id", "label", vector_to_array("probability")[1].alias("probability"))
 
 

@@ -6,6 +6,7 @@ import re
 import pytest
 
 from lendwise.operators import spread
+from lendwise.plans import default_model as D
 from lendwise.plans import integrity as I
 from lendwise.plans import warehouse as W
 from lendwise.sources.tables import SourceTables
@@ -43,6 +44,14 @@ def test_a_large_part_of_a_fact_is_written_by_several_tasks(spark, tmp_path):
     assert wh.read("fact_originations").select("loan_id").distinct().count() == 40_000
 
 
+def test_the_regression_gets_its_rows_in_parts(spark, small_dir, monkeypatch):
+    seen, fit = [], D.LogisticRegression.fit
+    monkeypatch.setattr(D.LogisticRegression, "fit", lambda self, rows, *a: seen.append(rows.rdd.getNumPartitions()) or fit(self, rows, *a))
+    monkeypatch.setattr(D, "TRAINING_ROWS_PER_TASK", 50)
+    assert D.default_probability_model(spark, small_dir).count() > 0
+    assert seen[0] > 3
+
+
 def test_months_are_summed_before_they_meet_in_one_task(spark):
     # Made-up counts of two months.
     rows = spark.createDataFrame([("2020-01-01", 2, 1), ("2020-01-01", 3, 1), ("2020-02-01", 1, 1)], "m string, applications long, borrowers long")
