@@ -4,7 +4,7 @@ import time
 
 import pytest
 
-from lendwise.llm import collocations
+from lendwise.llm import collocations, near_copies, repeated_passages
 
 
 def shuffle_files(spark):
@@ -14,6 +14,7 @@ def shuffle_files(spark):
 
 
 @pytest.mark.parametrize("operator", [
+    near_copies.near_copy_groups, repeated_passages.find_repeated_passages,
     lambda spark, documents: collocations.find_collocations(spark, documents, 10)])
 def test_shuffles_go_when_their_step_ends(spark, operator):
     # Made-up texts; some repeat.
