@@ -71,3 +71,18 @@ def test_trie_finds_exactly_its_phrases():
         wanted = sum(tuple(text[i:i + size].tolist()) in phrases for i in range(len(text) - size + 1))
         assert len(start) == wanted
     assert set(found.values()) == phrases
+
+
+def test_texts_are_read_as_often_for_many_tries(spark, texts):
+    reads = []
+    for phrases_per_trie in (2_000_000, 40):
+        seen = spark.sparkContext.accumulator(0)
+
+        def counted(row, seen=seen):
+            seen.add(1)
+            return row
+
+        rows = spark.sparkContext.parallelize([(i, t, lang, 0, None) for i, (t, lang) in enumerate(texts)], 3).map(counted)
+        collocations.find_collocations(spark, spark.createDataFrame(rows, DOCUMENT), 20, trie_phrases=phrases_per_trie).collect()
+        reads.append(seen.value / len(texts))
+    assert reads == [3, 3]
